@@ -8,10 +8,12 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "lacuna", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "lacuna", extra: dict | None = None,
+                  driver_memory: str = "16g") -> SparkSession:
     """A session with the settings the jobs assume: UTC, AQE, Arrow, no UI."""
     builder = (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
