@@ -57,3 +57,34 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``lacuna`` importable in Python workers (once per session).
+
+    Operators that run pandas code in tasks call this; the package is zipped
+    and distributed with ``addPyFile``, as for any PySpark dependency.
+    """
+    import os
+    import zipfile
+
+    if spark.conf.get("lacuna.shipped", "false") == "true":
+        return
+    try:
+        if spark.sparkContext.parallelize([0], 1).map(
+                lambda _: __import__("importlib.util").util.find_spec("lacuna") is not None).first():
+            spark.conf.set("lacuna.shipped", "true")
+            return
+    except Exception:
+        pass
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="lacuna-pkg-")
+    target = os.path.join(folder, "lacuna.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set("lacuna.shipped", "true")
