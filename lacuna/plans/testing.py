@@ -20,7 +20,7 @@ def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -29,7 +29,10 @@ def _norm(v):
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
     if hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in v.tolist())
+        v = v.tolist()
+        if not isinstance(v, (list, tuple)):
+            return _norm(v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
