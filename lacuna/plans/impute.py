@@ -107,8 +107,13 @@ def completed_datasets(spark: SparkSession, folder: str, m: int = M) -> DataFram
 
 
 def complete_frames(cur: DataFrame, frame: list[str], cat_targets: list[str], num_targets: list[str],
-                    m: int) -> DataFrame:
-    """Replicate the lines per imputation and fill gaps from the stand-in table."""
+                    m: int, before: list[str] | None = None, after: list[str] | None = None,
+                    flags: bool = False) -> DataFrame:
+    """Replicate the lines per imputation and fill gaps from the stand-in table.
+
+    ``before`` and ``after`` are columns of the same line carried unchanged
+    around the frame; with ``flags`` each target gets ``_imputed_<name>``.
+    """
     parts = []
     for group in (cat_targets, num_targets):
         if group:
@@ -127,13 +132,66 @@ def complete_frames(cur: DataFrame, frame: list[str], cat_targets: list[str], nu
     # One row per imputation: bounded by m.
     lines = (cur.withColumn("imp", F.explode(F.sequence(F.lit(1), F.lit(m))))
              .join(F.broadcast(renamed), "imp", "left"))
-    cols = [F.col("imp"), F.col("facility_id")]
+    cols = [F.col("imp"), F.col("facility_id")] + [F.col(c) for c in before or []]
+    marks = []
     for v in frame:
         if v in targets and f"_fill_{v}" in renamed.columns:
             cols.append(F.coalesce(F.col(v), F.col(f"_fill_{v}")).alias(v))
+            marks.append((F.col(v).isNull() & F.col(f"_fill_{v}").isNotNull()).alias(f"_imputed_{v}"))
         else:
             cols.append(F.col(v))
-    return lines.select(*cols)
+    cols += [F.col(c) for c in after or []]
+    return lines.select(*cols, *(marks if flags else []))
+
+
+def _completed(spark, folder, m, before=None, after=None, flags=False):
+    roles, cur = survey(spark, folder, key_and(roles_frame(spark, folder), before or [], after or []))
+    frame = roles.frame_columns
+    measures = roles.frame_measures
+    targets = ops.incomplete_variables(cur, frame)
+    out = complete_frames(cur, frame, [t for t in targets if t not in measures],
+                          [t for t in targets if t in measures], m, before, after, flags)
+    return roles, [t for t in targets if t in measures], out
+
+
+def reattach_columns(spark: SparkSession, folder: str, m: int = M) -> DataFrame:
+    """Completed frames with identifiers and the observed response of the same line beside them."""
+    _, _, out = _completed(spark, folder, m, ["county_name", "area_name", "area_code"], ["total_expense"])
+    return out
+
+
+def imputation_strip(spark: SparkSession, folder: str, m: int = M) -> DataFrame:
+    """Every value of each incomplete measure per imputation, flagged observed or imputed."""
+    _, measure_targets, out = _completed(spark, folder, m, flags=True)
+    cells = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("value"),
+                               F.col(f"_imputed_{v}").alias("imputed")) for v in measure_targets])
+    if not measure_targets:
+        return out.select("imp", *KEYS, F.lit(None).cast("string").alias("variable"),
+                          F.lit(None).cast("double").alias("value"),
+                          F.lit(None).cast("boolean").alias("imputed")).limit(0)
+    return out.select("imp", *KEYS, F.explode(cells).alias("c")).select("imp", *KEYS, "c.*")
+
+
+def imputation_trace(spark: SparkSession, folder: str, m: int = M) -> DataFrame:
+    """Mean and SD of the imputed cells per incomplete measure and chain, by sweep."""
+    strip = imputation_strip(spark, folder, m)
+    imputed = strip.where("imputed")
+    pairs = strip.select("variable", "imp").distinct()
+    stats = imputed.groupBy("variable", "imp").agg(F.count(F.lit(1)).alias("n_imputed"),
+                                                  F.avg("value").alias("mean"),
+                                                  F.stddev_samp("value").alias("sd"))
+    return (pairs.join(stats, ["variable", "imp"], "left")
+            .select("variable", F.col("imp").cast("int").alias("imp"), F.lit(1).alias("iteration"),
+                    F.coalesce("n_imputed", F.lit(0)).cast("bigint").alias("n_imputed"), "mean",
+                    F.when(F.col("n_imputed") >= 2, F.col("sd")).alias("sd")))
+
+
+def imputed_area_rollup(spark: SparkSession, folder: str, m: int = M) -> DataFrame:
+    """Per imputation and area: lines, mean observed expense and mean completed plant assets."""
+    _, _, out = _completed(spark, folder, m, ["area_code"], ["total_expense"])
+    return out.groupBy("imp", "area_code").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.avg("total_expense").alias("mean_expense"),
+        F.avg(PLANT).alias("mean_plant_assets"))
 
 
 def _plant_lines(spark, folder):

@@ -92,3 +92,35 @@ COMPLETED_DATASETS_SQL = (
 SELECT CAST(i.imp AS INTEGER) AS imp, c.facility_id,
        {', '.join(f'coalesce(c.{v}, (SELECT value FROM si_{v} WHERE si_{v}.imp = i.imp)) AS {v}' for v in FRAME)}
 FROM cur c CROSS JOIN range(1, {M + 1}) AS i(imp)""")
+
+_STAND_INS = f"{CURRENT_LINES}," + ",".join(_stand_in(v, v in FRAME_MEASURES) for v in FRAME)
+_COMPLETED = f"""{_STAND_INS},
+completed AS (
+  SELECT CAST(i.imp AS INTEGER) AS imp, c.facility_id, c.county_name, c.area_name, c.area_code,
+         {', '.join(f'coalesce(c.{v}, (SELECT value FROM si_{v} WHERE si_{v}.imp = i.imp)) AS {v}' for v in FRAME)},
+         c.total_expense,
+         {', '.join(f'c.{v} IS NULL AS _gap_{v}' for v in FRAME_MEASURES)}
+  FROM cur c CROSS JOIN range(1, {M + 1}) AS i(imp))"""
+
+REATTACH_COLUMNS_SQL = (f"{_COMPLETED} SELECT imp, facility_id, county_name, area_name, area_code, "
+                        f"{', '.join(FRAME)}, total_expense FROM completed")
+
+_STRIP = f"""{_COMPLETED},
+gapcount AS (SELECT {', '.join(f'count_if({v} IS NULL) AS g_{v}' for v in FRAME_MEASURES)} FROM cur),
+strip AS ({' UNION ALL '.join(
+    f"SELECT imp, facility_id, wave, '{v}' AS variable, CAST({v} AS DOUBLE) AS value, "
+    f"_gap_{v} AND {v} IS NOT NULL AS imputed FROM completed WHERE (SELECT g_{v} FROM gapcount) > 0"
+    for v in FRAME_MEASURES)})"""
+
+IMPUTATION_STRIP_SQL = f"{_STRIP} SELECT imp, facility_id, wave, variable, value, imputed FROM strip"
+
+IMPUTATION_TRACE_SQL = f"""{_STRIP}
+SELECT variable, imp, 1 AS iteration, CAST(count_if(imputed) AS BIGINT) AS n_imputed,
+       avg(value) FILTER (WHERE imputed) AS mean,
+       CASE WHEN count_if(imputed) >= 2 THEN stddev_samp(value) FILTER (WHERE imputed) END AS sd
+FROM strip GROUP BY variable, imp"""
+
+IMPUTED_AREA_ROLLUP_SQL = f"""{_COMPLETED}
+SELECT imp, area_code, count(*) AS n_lines, avg(total_expense) AS mean_expense,
+       avg(plant_assets) AS mean_plant_assets
+FROM completed GROUP BY imp, area_code"""
