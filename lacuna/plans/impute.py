@@ -239,3 +239,39 @@ def rubin_pool(spark: SparkSession, folder: str, dfcom: float = 1.0e7) -> DataFr
     est = read_table(spark, folder, "fit_estimates").select(
         "analysis_id", "imp", "term", "estimate", "variance").distinct()
     return ops.rubin_pool(est, ["analysis_id", "term"], dfcom)
+
+
+def pool_completed_fits(spark: SparkSession, folder: str, m: int = M, dfcom: float = 1.0e7,
+                        out: str | None = None) -> DataFrame:
+    """Reduced log-cost model fitted on every completed dataset, pooled by Rubin's rules.
+
+    All chains share one level table (from the current lines), so their terms
+    line up. With ``out`` the per-chain coefficients and covariances and the
+    pooled table are also written there as parquet.
+    """
+    from lacuna.operators import regress as rops
+    from lacuna.plans.regress import fit_log_cost, model_specs
+
+    roles, _, completed = _completed(spark, folder, m, after=[roles_response(spark, folder)])
+    _, cur = survey(spark, folder, key_and(roles.categoricals_with_wave))
+    cats = roles.categoricals_with_wave
+    terms = rops.design_terms(cats, roles.frame_measures, factor_levels(cur, cats))
+    reduced = {"reduced": model_specs(terms)["reduced"]}
+    model = fit_log_cost(roles, completed, cur, group=["imp"], models=reduced)
+    coefs = rops.coefficient_table(model.fits, ["imp"])
+    per_chain = coefs.where(F.col("estimate").isNotNull() & F.col("std_error").isNotNull()).select(
+        "imp", "term", "estimate", (F.col("std_error") * F.col("std_error")).alias("variance"))
+    pooled = ops.rubin_pool(per_chain, ["term"], dfcom).select(
+        "term", "m", "estimate", "within", "between", "total", "se", "df", "p_value", "fmi")
+    if out:
+        coefs.write.mode("overwrite").parquet(f"{out}/chain_coefficients")
+        rops.covariance_table(model.fits, ["imp"]).write.mode("overwrite").parquet(f"{out}/chain_covariance")
+        pooled.write.mode("overwrite").parquet(f"{out}/pooled")
+        return spark.read.parquet(f"{out}/pooled")
+    return pooled
+
+
+def roles_response(spark: SparkSession, folder: str) -> str:
+    from lacuna.roles import load_roles
+
+    return load_roles(spark, folder).response

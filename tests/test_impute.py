@@ -81,3 +81,38 @@ def test_regression_impute_matches_numpy(spark, small):
     np.testing.assert_allclose(got.loc[gaps.index, "plant_assets"].to_numpy(), want.to_numpy(), rtol=1e-6)
     observed = lines.plant_assets.notna()
     assert not got.loc[observed[observed].index, "imputed"].any()
+
+
+def test_pool_completed_fits_matches_numpy(spark, small):
+    from lacuna.roles import load_roles
+
+    got = impute.pool_completed_fits(spark, small).toPandas().set_index("term")
+    comp = impute.reattach_columns(spark, small).toPandas()
+    roles = load_roles(spark, small)
+    cats = roles.categoricals_with_wave
+    kept = [c for c in roles.frame_measures if c not in ("beds", "rn_fte", "plant_assets")]
+    _, cur = survey(spark, small, key_and(cats))
+    lines = cur.toPandas()
+    levels = {c: sorted(lines[c].dropna().unique()) for c in cats}
+    rows = []
+    for imp, g in comp.groupby("imp"):
+        g = g.dropna(subset=cats + roles.frame_measures + ["total_expense"])
+        g = g[g.total_expense > 0]
+        cols = {"(Intercept)": np.ones(len(g))}
+        for c in cats:
+            for lv in levels[c][1:]:
+                cols[f"{c}{lv}"] = (g[c] == lv).astype(float).to_numpy()
+        for c in kept:
+            cols[c] = g[c].to_numpy()
+        x = np.column_stack(list(cols.values()))
+        y = np.log(g.total_expense.to_numpy())
+        beta, _, rank, _ = np.linalg.lstsq(x, y, rcond=None)
+        if rank < x.shape[1]:
+            continue
+        for k, name in enumerate(cols):
+            rows.append((imp, name, beta[k]))
+    want = pd.DataFrame(rows, columns=["imp", "term", "estimate"]).groupby("term").estimate.mean()
+    assert set(want.index) == set(got.index)
+    for term, value in want.items():
+        assert got.loc[term, "estimate"] == pytest.approx(value, rel=1e-6, abs=1e-9)
+    assert (got["m"] == 5).all()
