@@ -130,3 +130,31 @@ def row_index(spark: SparkSession, folder: str) -> DataFrame:
     _, cur = survey(spark, folder, key_and())
     return add_row_index(cur.select("facility_id", WAVE), [WAVE, "facility_id"]).select(
         "facility_id", WAVE, "row_index")
+
+
+def current_lines_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Current lines in merged column order (the deduplicated survey without the filing count)."""
+    return dedupe_submissions(spark, folder).drop("n_filed")
+
+
+def write_completed_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Export the current lines as one header-bearing CSV folder per wave (missing values as NA)."""
+    from lacuna.session import fresh_dir
+    from lacuna.sources.csv_export import write_by_wave
+
+    target = out or fresh_dir(spark, "survey-csv")
+    return write_by_wave(current_lines_table(spark, folder), target)
+
+
+def read_completed_csv(spark: SparkSession, csv_folder: str, roles_folder: str) -> DataFrame:
+    """Read exported CSV folders back as typed current lines, codes kept as text and NA as null."""
+    from lacuna.roles import load_roles
+    from lacuna.sources.csv_export import read_by_wave
+
+    roles = load_roles(spark, roles_folder)
+    return read_by_wave(spark, csv_folder, roles, roles_columns(roles))
+
+
+def roles_columns(roles) -> list[str]:
+    """Merged column order without the columns the merge drops."""
+    return [c for c in roles.merged_columns() if c not in roles.dropped]
