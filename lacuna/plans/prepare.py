@@ -158,3 +158,11 @@ def read_completed_csv(spark: SparkSession, csv_folder: str, roles_folder: str)
 def roles_columns(roles) -> list[str]:
     """Merged column order without the columns the merge drops."""
     return [c for c in roles.merged_columns() if c not in roles.dropped]
+
+
+def stream_latest_submissions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Current lines maintained by a stream over both sheets, upserted per micro-batch."""
+    from lacuna.streaming.latest import run_latest_submissions
+
+    table = out or fresh_dir(spark, "current_lines_stream")
+    return run_latest_submissions(spark, folder, f"{table}/table", f"{table}/checkpoint")
