@@ -146,3 +146,27 @@ def area_map_tables(spark: SparkSession, folder: str, out: str | None = None) ->
     class_labels(spark, folder).write.parquet(f"{out}/class_labels")
     ops.viewport_filter(_shapes(spark, folder)).write.parquet(f"{out}/viewports")
     return back
+
+
+def stream_area_rollup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per-area rollup kept current by the streamed current-lines table.
+
+    Every micro-batch upserts the latest line per facility and wave, then
+    rewrites the rollup from that state, so a superseded line's values (and
+    its old area) drop out. The newest rollup version is returned.
+    """
+    from lacuna.streaming.latest import run_latest_submissions
+
+    base = out or fresh_dir(spark, "area_rollup_stream")
+    rollups = f"{base}/rollup"
+
+    def write_rollup(current: DataFrame, batch_id: int) -> None:
+        rollup_of(current).write.mode("overwrite").parquet(f"{rollups}/version={batch_id}")
+
+    run_latest_submissions(spark, folder, f"{base}/table", f"{base}/checkpoint", on_update=write_rollup)
+    from lacuna.streaming.latest import _versions
+
+    done = _versions(spark, rollups)
+    if not done:
+        return area_rollup(spark, folder).limit(0)
+    return spark.read.parquet(f"{rollups}/version={done[-1]}")

@@ -61,8 +61,12 @@ def read_current(spark: SparkSession, table: str, schema) -> DataFrame | None:
     return spark.read.schema(schema).parquet(f"{table}/{VERSION}={done[-1]}")
 
 
-def upsert_latest(spark: SparkSession, table: str, columns: list[str]):
-    """A ``foreachBatch`` function that merges a batch into the versioned current-lines table."""
+def upsert_latest(spark: SparkSession, table: str, columns: list[str], on_update=None):
+    """A ``foreachBatch`` function that merges a batch into the versioned current-lines table.
+
+    ``on_update(current, batch_id)``, when given, runs after each new version
+    is written, with that version as a DataFrame (for derived tables).
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*columns)
@@ -70,20 +74,22 @@ def upsert_latest(spark: SparkSession, table: str, columns: list[str]):
         if prior:
             previous = spark.read.schema(batch.schema).parquet(f"{table}/{VERSION}={prior[-1]}")
             batch = previous.unionByName(batch)
-        (latest_per_key(batch, columns).repartition(*KEY)
-         .write.mode("overwrite").parquet(f"{table}/{VERSION}={batch_id}"))
+        target = f"{table}/{VERSION}={batch_id}"
+        latest_per_key(batch, columns).repartition(*KEY).write.mode("overwrite").parquet(target)
+        if on_update is not None:
+            on_update(spark.read.schema(batch.schema).parquet(target), batch_id)
 
     return merge
 
 
 def run_latest_submissions(spark: SparkSession, folder: str, table: str, checkpoint: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int = 1, on_update=None) -> DataFrame:
     """Stream both sheets into the current-lines table until all present files are processed."""
     roles = load_roles(spark, folder)
     parts = [sheet_stream(spark, folder, s, roles, files_per_batch) for s in SHEET_WAVES]
     lines = recode(parts[0].unionByName(parts[1], allowMissingColumns=True), roles.yes_no)
     columns = [c for c in roles.merged_columns() if c in lines.columns]
-    query = (lines.writeStream.foreachBatch(upsert_latest(spark, table, columns))
+    query = (lines.writeStream.foreachBatch(upsert_latest(spark, table, columns, on_update))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     current = read_current(spark, table, lines.select(*columns).schema)

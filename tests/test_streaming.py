@@ -31,3 +31,13 @@ def test_upsert_ignores_late_lines_and_replays(spark):
     merge(spark.createDataFrame([("a", t[0], "2023", 1.0), ("b", t[1], "2023", 2.0)], schema), 1)
     rows = sorted(read_current(spark, table, spark.createDataFrame([], schema).schema).collect())
     assert [(r.facility_id, r.beds) for r in rows] == [("a", 3.0), ("b", 2.0)]
+
+
+def test_streamed_area_rollup_matches_batch(spark, data_dir):
+    from lacuna.plans import areas
+    from lacuna.plans.testing import compare_frames
+
+    path = os.path.join(data_dir, "sf0.001")
+    got = areas.stream_area_rollup(spark, path).toPandas()
+    want = areas.area_rollup(spark, path).toPandas()
+    assert not compare_frames(got, want)
