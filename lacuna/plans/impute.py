@@ -275,3 +275,57 @@ def roles_response(spark: SparkSession, folder: str) -> str:
     from lacuna.roles import load_roles
 
     return load_roles(spark, folder).response
+
+
+def logistic_impute(spark: SparkSession, folder: str, target: str = "oncology_service") -> DataFrame:
+    """Missing yes/no answers classified by a maximum-likelihood logistic model on size, staffing and wave."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    _, cur = survey(spark, folder, key_and(SIZE_STAFFING, target))
+    lines = cur.withColumn("_wave_2023", (F.col(WAVE) == "2023").cast("double")).dropna(subset=SIZE_STAFFING)
+    features = SIZE_STAFFING + ["_wave_2023"]
+    assembler = VectorAssembler(inputCols=features, outputCol="_x")
+    train = assembler.transform(lines.where(F.col(target).isNotNull())
+                                .withColumn("_y", (F.col(target) == "1").cast("double")))
+    model = LogisticRegression(featuresCol="_x", labelCol="_y", regParam=0.0, maxIter=500, tol=1e-12,
+                               standardization=True).fit(train)
+    gaps = model.transform(assembler.transform(lines.where(F.col(target).isNull())))
+    from pyspark.ml.functions import vector_to_array
+
+    p1 = vector_to_array("probability")[1]
+    return gaps.select(*KEYS, F.when(p1 >= 0.5, F.lit("1")).otherwise(F.lit("0")).alias(target))
+
+
+def lasso_impute(spark: SparkSession, folder: str, reg: float = 0.01) -> DataFrame:
+    """Each incomplete measure filled by an L1-penalised regression on the other frame variables.
+
+    Predictor measures enter mean-filled, categoricals as 0/1 dummies against
+    their first level (a missing answer is all zeros). Observed cells stay.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    from lacuna.operators import regress as rops
+
+    roles, cur = survey(spark, folder, key_and(roles_frame(spark, folder)))
+    measures = roles.frame_measures
+    cats = roles.categoricals_with_wave
+    targets = [t for t in ops.incomplete_variables(cur, measures)]
+    filled = ops.mean_fill(cur, measures)
+    terms = rops.design_terms(cats, [], factor_levels(cur, cats))
+    dummies = filled.select(*KEYS, *[F.col(m).alias(f"_f_{m}") for m in measures],
+                            *[F.expr(sql).alias(f"_d{i}") for i, (_, _, sql) in enumerate(terms)])
+    base = cur.select(*KEYS, *measures).join(dummies, KEYS)
+    out = base
+    for t in targets:
+        features = [f"_f_{m}" for m in measures if m != t] + [f"_d{i}" for i in range(len(terms))]
+        assembler = VectorAssembler(inputCols=features, outputCol="_x")
+        model = LinearRegression(featuresCol="_x", labelCol=t, regParam=reg, elasticNetParam=1.0,
+                                 standardization=True).fit(assembler.transform(base.where(F.col(t).isNotNull())))
+        pred = F.lit(model.intercept)
+        for name, b in zip(features, model.coefficients.toArray().tolist()):
+            if b != 0.0:
+                pred = pred + F.lit(b) * F.col(name)
+        out = out.withColumn(t, F.coalesce(F.col(t), pred))
+    return out.select(*KEYS, *measures)

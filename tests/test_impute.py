@@ -116,3 +116,41 @@ def test_pool_completed_fits_matches_numpy(spark, small):
     for term, value in want.items():
         assert got.loc[term, "estimate"] == pytest.approx(value, rel=1e-6, abs=1e-9)
     assert (got["m"] == 5).all()
+
+
+def test_logistic_impute_matches_newton_fit(spark, small):
+    cols = ["beds", "ed_visits", "md_fte", "rn_fte", "avg_daily_census"]
+    got = impute.logistic_impute(spark, small).toPandas().set_index(["facility_id", "wave"])
+    _, cur = survey(spark, small, key_and(cols + ["oncology_service"]))
+    lines = cur.toPandas().dropna(subset=cols).set_index(["facility_id", "wave"])
+
+    def design(frame):
+        wave = (frame.index.get_level_values("wave") == "2023").astype(float)
+        return np.column_stack([np.ones(len(frame))] + [frame[c].to_numpy() for c in cols] + [wave])
+
+    fit = lines[lines.oncology_service.notna()]
+    x, y = design(fit), (fit.oncology_service == "1").to_numpy(float)
+    scale = x.std(axis=0)
+    scale[0] = 1.0
+    xs = x / scale
+    beta = np.zeros(xs.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-xs @ beta))
+        beta += np.linalg.solve(xs.T @ (xs * (p * (1 - p))[:, None]), xs.T @ (y - p))
+    gaps = lines[lines.oncology_service.isna()]
+    prob = 1 / (1 + np.exp(-(design(gaps) / scale) @ beta))
+    want = np.where(prob >= 0.5, "1", "0")
+    assert set(got.index) == set(gaps.index)
+    differ = got.loc[gaps.index, "oncology_service"].to_numpy() != want
+    assert differ.mean() <= 0.01
+    assert np.all(np.abs(prob[differ] - 0.5) <= 0.01)
+
+
+def test_lasso_impute_keeps_observed_and_fills_gaps(spark, small):
+    got = impute.lasso_impute(spark, small).toPandas().set_index(["facility_id", "wave"]).sort_index()
+    before = impute.mean_impute(spark, small).toPandas().set_index(["facility_id", "wave"]).sort_index()
+    _, cur = survey(spark, small, key_and(list(got.columns)))
+    raw = cur.toPandas().set_index(["facility_id", "wave"]).sort_index()[got.columns]
+    observed = raw.notna()
+    assert np.allclose(got[observed].fillna(0).to_numpy(), raw[observed].fillna(0).to_numpy())
+    assert got.notna().sum().sum() == before.notna().sum().sum()
