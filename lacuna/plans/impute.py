@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lacuna.operators import impute as ops
@@ -329,3 +330,64 @@ def lasso_impute(spark: SparkSession, folder: str, reg: float = 0.01) -> DataFra
                 pred = pred + F.lit(b) * F.col(name)
         out = out.withColumn(t, F.coalesce(F.col(t), pred))
     return out.select(*KEYS, *measures)
+
+
+def _normal_draw(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, rng) -> tuple:
+    """Least-squares fit from cross-products and one draw of (beta, sigma) from its posterior."""
+    inv = np.linalg.pinv(xtx)
+    beta = inv @ xty
+    df = max(1, n - xtx.shape[0])
+    rss = max(0.0, yty - beta @ xty)
+    sigma = np.sqrt(rss / rng.chisquare(df))
+    chol = np.linalg.cholesky(inv + 1e-12 * np.eye(len(inv)) * np.trace(inv))
+    return beta, beta + sigma * chol @ rng.standard_normal(len(beta))
+
+
+def pmm_impute(spark: SparkSession, folder: str, m: int = M, seed: int = SEED, donors: int = 5) -> DataFrame:
+    """Gaps in plant assets filled by predictive mean matching from size and staffing measures.
+
+    Cross-products of the design come from one aggregate; the small normal
+    equations are solved on the driver and the coefficients drawn from their
+    posterior per chain. Observed lines are scored with the fitted
+    coefficients, gaps with the drawn ones. Each gap looks up its position in
+    the sorted donor scores (two distributed row indexes), takes the nearest
+    ``donors`` of the surrounding candidates and picks one by hash.
+    """
+    from lacuna.functions.ordering import row_index
+
+    work_dir(spark)
+    xs = ["_one"] + SIZE_STAFFING
+    lines = (_plant_lines(spark, folder).dropna(subset=SIZE_STAFFING)
+             .withColumn("_one", F.lit(1.0)).select(*KEYS, *xs, PLANT).checkpoint())
+    obs = lines.where(F.col(PLANT).isNotNull())
+    sums = obs.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(PLANT) * F.col(PLANT)).alias("yy"),
+                   *[F.sum(F.col(a) * F.col(PLANT)).alias(f"xy_{i}") for i, a in enumerate(xs)],
+                   *[F.sum(F.col(a) * F.col(b)).alias(f"xx_{i}_{j}") for i, a in enumerate(xs)
+                     for j, b in enumerate(xs) if i <= j]).first()
+    p = len(xs)
+    xtx = np.array([[sums[f"xx_{min(i, j)}_{max(i, j)}"] for j in range(p)] for i in range(p)], dtype=float)
+    xty = np.array([sums[f"xy_{i}"] for i in range(p)], dtype=float)
+
+    def score(beta) -> Column:
+        return reduce(lambda a, b: a + b, [F.lit(float(w)) * F.col(c) for w, c in zip(beta, xs)])
+
+    out = []
+    for imp in range(1, m + 1):
+        rng = np.random.default_rng([seed, imp])
+        beta, drawn = _normal_draw(xtx, xty, float(sums["yy"]), int(sums["n"]), rng)
+        d = row_index(obs.select(*KEYS, PLANT, score(beta).alias("_s")), ["_s", *KEYS], "_di")
+        gaps = lines.where(F.col(PLANT).isNull()).select(*KEYS, score(drawn).alias("_s"))
+        both = d.select(*KEYS, "_s", F.lit(0).alias("_gap")).unionByName(gaps.withColumn("_gap", F.lit(1)))
+        pos = row_index(both, ["_s", "_gap", *KEYS], "_pos").where("_gap = 1")
+        rank = row_index(gaps, ["_s", *KEYS], "_gi")
+        below = pos.join(rank.select(*KEYS, "_gi"), KEYS).withColumn("_below", F.col("_pos") - F.col("_gi"))
+        cand = below.withColumn("_di", F.explode(F.sequence(F.greatest(F.lit(1), F.col("_below") - donors + 1),
+                                                            F.col("_below") + donors)))
+        cand = cand.join(d.select("_di", F.col("_s").alias("_ds"), PLANT), "_di")
+        near = Window.partitionBy(*KEYS).orderBy(F.abs(F.col("_ds") - F.col("_s")), "_di")
+        cand = cand.withColumn("_r", F.row_number().over(near)).where(F.col("_r") <= donors)
+        cand = cand.withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy(*KEYS)))
+        pick = ops.draw_hash(F.lit(seed), F.lit(imp), F.lit("pmm"), *KEYS)
+        chosen = cand.where(F.col("_r") == F.pmod(pick, F.col("_k")) + 1)
+        out.append(chosen.select(F.lit(imp).cast("int").alias("imp"), *KEYS, PLANT))
+    return reduce(DataFrame.unionByName, out)

@@ -154,3 +154,18 @@ def test_lasso_impute_keeps_observed_and_fills_gaps(spark, small):
     observed = raw.notna()
     assert np.allclose(got[observed].fillna(0).to_numpy(), raw[observed].fillna(0).to_numpy())
     assert got.notna().sum().sum() == before.notna().sum().sum()
+
+
+def test_pmm_impute_draws_nearby_observed_donors(spark, small):
+    cols = ["beds", "ed_visits", "md_fte", "rn_fte", "avg_daily_census"]
+    got = impute.pmm_impute(spark, small, m=2).toPandas()
+    _, cur = survey(spark, small, key_and(cols + ["plant_assets"]))
+    lines = cur.toPandas()
+    gaps = lines[lines.plant_assets.isna()].dropna(subset=cols)
+    assert len(got) == 2 * len(gaps)
+    assert not got.duplicated(["imp", "facility_id", "wave"]).any()
+    assert got.plant_assets.isin(set(lines.plant_assets.dropna())).all()
+    again = impute.pmm_impute(spark, small, m=2).toPandas()
+    key = ["imp", "facility_id", "wave"]
+    pd.testing.assert_frame_equal(got.sort_values(key).reset_index(drop=True),
+                                  again.sort_values(key).reset_index(drop=True))
