@@ -391,3 +391,47 @@ def pmm_impute(spark: SparkSession, folder: str, m: int = M, seed: int = SEED, d
         chosen = cand.where(F.col("_r") == F.pmod(pick, F.col("_k")) + 1)
         out.append(chosen.select(F.lit(imp).cast("int").alias("imp"), *KEYS, PLANT))
     return reduce(DataFrame.unionByName, out)
+
+
+def imputer_cross_validation(spark: SparkSession, folder: str, folds: int = 5, seed: int = SEED) -> DataFrame:
+    """Five-fold error of the mean and least-squares imputers on observed plant assets.
+
+    Cells are assigned to folds by hash. One grouped aggregate gives each
+    fold's cross-products; a fold's "rest" is the total minus the fold, so
+    every fit is a small solve on the driver. The fold coefficients (one row
+    per fold) are joined back to score every hidden cell.
+    """
+    xs = ["_one"] + SIZE_STAFFING
+    lines = (_plant_lines(spark, folder).dropna(subset=SIZE_STAFFING + [PLANT]).withColumn("_one", F.lit(1.0))
+             .withColumn("_fold", F.pmod(ops.draw_hash(F.lit(seed), F.lit("fold"), *KEYS), F.lit(folds)).cast("int")))
+    p = len(xs)
+    per_fold = {r["_fold"]: r for r in lines.groupBy("_fold").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(PLANT).alias("sy"),
+        *[F.sum(F.col(a) * F.col(PLANT)).alias(f"xy_{i}") for i, a in enumerate(xs)],
+        *[F.sum(F.col(a) * F.col(b)).alias(f"xx_{i}_{j}") for i, a in enumerate(xs)
+          for j, b in enumerate(xs) if i <= j]).collect()}
+
+    def mats(r):
+        xtx = np.array([[r[f"xx_{min(i, j)}_{max(i, j)}"] for j in range(p)] for i in range(p)], dtype=float)
+        xty = np.array([r[f"xy_{i}"] for i in range(p)], dtype=float)
+        return float(r["n"]), float(r["sy"]), xtx, xty
+
+    parts = {f: mats(r) for f, r in per_fold.items()}
+    total = [sum(v[k] for v in parts.values()) for k in range(4)]
+    rows = []
+    for f, (n, sy, xtx, xty) in parts.items():
+        rest_n, rest_sy = total[0] - n, total[1] - sy
+        beta = np.linalg.pinv(total[2] - xtx) @ (total[3] - xty)
+        rows.append((int(f), rest_sy / rest_n if rest_n else None, *[float(b) for b in beta]))
+    coef = spark.createDataFrame(rows, "_fold int, _mean double, " + ", ".join(f"_b{i} double" for i in range(p)))
+    # One row per fold: bounded by the fold count.
+    scored = lines.join(F.broadcast(coef), "_fold")
+    reg = reduce(lambda a, b: a + b, [F.col(f"_b{i}") * F.col(c) for i, c in enumerate(xs)])
+    errors = scored.select(PLANT, F.explode(F.array(
+        F.struct(F.lit("mean").alias("method"), (F.col("_mean") - F.col(PLANT)).alias("err")),
+        F.struct(F.lit("regression").alias("method"), (reg - F.col(PLANT)).alias("err")))).alias("e"))
+    out = errors.groupBy("e.method").agg(F.count(F.lit(1)).alias("n_cells"),
+                                         F.avg(F.col("e.err") * F.col("e.err")).alias("_mse"),
+                                         F.stddev_samp(PLANT).alias("_sd"))
+    return out.select("method", F.col("n_cells").cast("bigint").alias("n_cells"),
+                      (F.sqrt("_mse") / F.col("_sd")).alias("nrmse"))

@@ -169,3 +169,27 @@ def test_pmm_impute_draws_nearby_observed_donors(spark, small):
     key = ["imp", "facility_id", "wave"]
     pd.testing.assert_frame_equal(got.sort_values(key).reset_index(drop=True),
                                   again.sort_values(key).reset_index(drop=True))
+
+
+def test_imputer_cross_validation_matches_numpy(spark, small):
+    import hashlib
+
+    cols = ["beds", "ed_visits", "md_fte", "rn_fte", "avg_daily_census"]
+    got = impute.imputer_cross_validation(spark, small).toPandas().set_index("method")
+    _, cur = survey(spark, small, key_and(cols + ["plant_assets"]))
+    lines = cur.toPandas().dropna(subset=cols + ["plant_assets"]).reset_index(drop=True)
+    fold = np.array([int(hashlib.md5(f"500|fold|{f}|{w}".encode()).hexdigest()[:15], 16) % 5
+                     for f, w in zip(lines.facility_id, lines.wave)])
+    x = np.column_stack([np.ones(len(lines))] + [lines[c].to_numpy() for c in cols])
+    y = lines.plant_assets.to_numpy()
+    mean_err, reg_err = np.empty(len(y)), np.empty(len(y))
+    for f in range(5):
+        hide = fold == f
+        beta, *_ = np.linalg.lstsq(x[~hide], y[~hide], rcond=None)
+        mean_err[hide] = y[~hide].mean() - y[hide]
+        reg_err[hide] = x[hide] @ beta - y[hide]
+    sd = y.std(ddof=1)
+    assert got.loc["mean", "n_cells"] == len(y)
+    assert got.loc["mean", "nrmse"] == pytest.approx(np.sqrt((mean_err ** 2).mean()) / sd, rel=1e-6)
+    assert got.loc["regression", "nrmse"] == pytest.approx(np.sqrt((reg_err ** 2).mean()) / sd, rel=1e-5)
+    assert got.loc["regression", "nrmse"] < got.loc["mean", "nrmse"]
