@@ -435,3 +435,19 @@ def imputer_cross_validation(spark: SparkSession, folder: str, folds: int = 5, s
                                          F.stddev_samp(PLANT).alias("_sd"))
     return out.select("method", F.col("n_cells").cast("bigint").alias("n_cells"),
                       (F.sqrt("_mse") / F.col("_sd")).alias("nrmse"))
+
+
+def imputation_density(spark: SparkSession, folder: str, m: int = M, points: int = 512) -> DataFrame:
+    """Density of observed values (``imp`` 0) and of each chain's imputed values per incomplete measure.
+
+    All curves of one variable share a grid, so they can be drawn together.
+    """
+    from lacuna.operators.profile import kernel_density
+
+    strip = imputation_strip(spark, folder, m)
+    observed = strip.where((F.col("imp") == 1) & ~F.col("imputed")).select(
+        "variable", F.lit(0).alias("imp"), "value")
+    imputed = strip.where("imputed").select("variable", "imp", "value")
+    long = observed.unionByName(imputed)
+    return kernel_density(long, ["variable", "imp"], points=points, grid_keys=["variable"]).select(
+        "variable", F.col("imp").cast("int").alias("imp"), "grid_ix", "x", "density")

@@ -193,3 +193,13 @@ def test_imputer_cross_validation_matches_numpy(spark, small):
     assert got.loc["mean", "nrmse"] == pytest.approx(np.sqrt((mean_err ** 2).mean()) / sd, rel=1e-6)
     assert got.loc["regression", "nrmse"] == pytest.approx(np.sqrt((reg_err ** 2).mean()) / sd, rel=1e-5)
     assert got.loc["regression", "nrmse"] < got.loc["mean", "nrmse"]
+
+
+def test_imputation_density_shares_grid_and_integrates_to_one(spark, small):
+    d = impute.imputation_density(spark, small).toPandas()
+    assert (d.groupby("variable").x.nunique() == 512).all()
+    for _, g in d.groupby(["variable", "imp"]):
+        g = g.sort_values("grid_ix")
+        assert len(g) == 512
+        assert np.trapezoid(g.density, g.x) == pytest.approx(1.0, abs=0.02)
+    assert (d.imp == 0).any()
