@@ -2,58 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lacuna.session import fresh_dir
 
-def _range_bounds(df: DataFrame, order: list[str], buckets: int, sample_rows: int) -> list:
-    """Bucket boundaries taken from a bounded sample of the order key."""
-    total = df.count()
-    if total == 0 or buckets <= 1:
-        return []
-    fraction = min(1.0, sample_rows / total)
-    keys = (df.select(F.struct(*order).alias("k")).sample(fraction=fraction, seed=17)
-            .orderBy("k").collect())
-    keys = [r.k for r in keys]
-    if not keys:
-        return []
-    step = len(keys) / buckets
-    bounds = []
-    for i in range(1, buckets):
-        b = keys[min(len(keys) - 1, int(i * step))]
-        if not bounds or b != bounds[-1]:
-            bounds.append(b)
-    return bounds
+#: monotonically_increasing_id holds the partition above this bit and the row within it below.
+PARTITION_SHIFT = 33
 
 
-def row_index(df: DataFrame, order: list[str], name: str = "row_index",
-              buckets: int | None = None, sample_rows: int = 20000) -> DataFrame:
+def row_index(df: DataFrame, order: list[str], name: str = "row_index") -> DataFrame:
     """Add ``name`` = 1..n in ``order`` (ascending; the order must be a key).
 
-    Rows are split into contiguous key ranges from a sampled set of
-    boundaries; each range is numbered by its own window and shifted by
-    the sizes of the ranges before it. No step holds more than one range.
+    Rows are dealt into contiguous key ranges, sorted and numbered within each, and
+    written once, so that the count of each range and the numbering see the same
+    split. A range's rows are then shifted by the sizes of the ranges before it.
     """
-    if buckets is None:
-        buckets = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    bounds = _range_bounds(df, order, buckets, sample_rows)
-    key = F.struct(*order)
-    if bounds:
-        literal = F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in zip(order, b)])
-                            for b in bounds])
-        bucket: Column = F.size(F.filter(literal, lambda b: b <= key))
-    else:
-        bucket = F.lit(0)
-    tagged = df.withColumn("_bucket", bucket)
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_bucket", "_offset")
-    within = Window.partitionBy("_bucket").orderBy(*order)
-    numbered = tagged.withColumn("_rn", F.row_number().over(within))
-    # One row per bucket: bounded by the bucket count.
-    return (numbered.join(F.broadcast(offsets), "_bucket")
-            .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("bigint"))
-            .drop("_bucket", "_rn", "_offset"))
+    spark = df.sparkSession
+    path = fresh_dir(spark, "ranged")
+    (df.repartitionByRange(*order).sortWithinPartitions(*order)
+     .withColumn("_place", F.monotonically_increasing_id()).write.parquet(path))
+    ranged = (spark.read.parquet(path)
+              .withColumn("_part", F.shiftright("_place", PARTITION_SHIFT))
+              .withColumn("_place", F.col("_place").bitwiseAND((1 << PARTITION_SHIFT) - 1)))
+    # One row per range: bounded by the number of shuffle partitions.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    return (ranged.join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_offset") + F.col("_place") + 1)
+            .drop("_part", "_place", "_offset"))
