@@ -8,10 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.llm.common import crc_bucket
+from lacuna.functions.ordering import row_index
+from lacuna.llm.archive import build_index, read_archive, write_archive
+from lacuna.llm.common import crc_bucket, written
 from lacuna.llm.language import fit_languages, identify_languages
+from lacuna.llm.mixing import mix_sources
+from lacuna.llm.near_duplicates import near_duplicate_groups
 from lacuna.llm.quality import fit_quality, score_quality
+from lacuna.llm.search import quantised, top_k
+from lacuna.llm.substrings import remove_repeats
 from lacuna.llm.toxicity import fit_toxicity, score_toxicity
+from lacuna.llm.urls import judge_urls
+from lacuna.session import fresh_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +58,51 @@ def language_labels(spark: SparkSession, folder: str) -> DataFrame:
     return identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"),
         F.col("lang_ambiguous").alias("ambiguous"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 1, 2, 3, repeating in order of name."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "source")
+    names = docs.select("source").distinct().withColumn("last", F.col("source").isNull())
+    weights = row_index(names, ["last", "source"], "place").select("source", ((F.col("place") - 1) % 3 + 1).alias("weight"))
+    return mix_sources(docs, weights).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+#: Host, path and verdict of the rules that ``url_verdicts`` applies.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The rule that decides each page's URL, and its verdict."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = table(spark, folder, "pages").select("page_id", "url")
+    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hex and the group of near copies it belongs to."""
+    groups = near_duplicate_groups(table(spark, folder, "documents"), shingle=4, distance=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC files, index them, and list the captures as read back through the index."""
+    archive, index = fresh_dir(spark, "warc"), fresh_dir(spark, "warc-index")
+    write_archive(table(spark, folder, "pages"), archive)
+    build_index(spark, archive, index)
+    return read_archive(spark, index, ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five rows with the largest inner product for every fiftieth vector."""
+    rows = written(quantised(table(spark, folder, "embeddings")), "vectors")
+    return top_k(rows, rows.where("vec_id % 50 = 0"), k=5)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat earlier documents, and a digest of what is left."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeats(docs, window=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))

@@ -106,7 +106,8 @@ class _Rows:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2000, fairness: float = 1.0,
-                 sparsity: float = 2e-4, steps: int = 200) -> ToxicityModel:
+                 sparsity: float = 4e-4, steps: int = 400,
+                 balance: float = 0.5) -> ToxicityModel:
     """Fit the classifier on at most about ``per_class`` labelled texts of each class.
 
     ``docs`` has (doc_id, text) and ``labels`` (doc_id, label 0 or 1). ``fairness``
@@ -134,6 +135,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2000, fair
     size = len(kept) + 1
     y = np.array([r.label for r in rows], float)
     share = np.array([r.weight for r in rows])
+    for k in (0, 1):  # between the classes' true shares and equal ones: insults are rare, a single one counts
+        share[y == k] /= share[y == k].sum() ** balance
     share /= share.sum()
     w, total, b, b_total = np.zeros(size), np.full(size, 1e-8), 0.0, 1e-8
     for _ in range(steps):
