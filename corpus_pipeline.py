@@ -1,11 +1,70 @@
-"""Turns a raw document table into a training mix, stage by stage."""
+"""Turns a raw document table into a training mix, stage by stage.
+
+Every stage takes the session, the documents its predecessor kept and the folder
+of the other tables. ``run`` writes each stage's result below the shared
+checkpoint folder and reads it back, so that a lost executor costs one stage's
+reread. Rows with a null doc_id pass the stages that compare documents.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lacuna.llm.common import written
+from lacuna.llm.language import UNDETERMINED, fit_languages, identify_languages
+from lacuna.llm.leaks import find_leaks
+from lacuna.llm.mixing import mix_sources, take
+from lacuna.llm.near_duplicates import near_duplicate_groups
+from lacuna.llm.queries import ranked_weights, table
+from lacuna.llm.substrings import remove_repeats
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents without a language, that is null texts and those without letters."""
+    model = fit_languages(docs, docs.select("doc_id", F.col("lang").alias("label")))
+    return identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+
+
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Of each group of near copies, keep the document with the smallest doc_id; rows that repeat an id count once."""
+    first = written(near_duplicate_groups(docs).where("doc_id = component_id").groupBy("doc_id").count(), "kept")
+    kept = docs.join(first.select("doc_id"), "doc_id", "left_semi")
+    if not first.where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Cut passages that earlier documents hold; texts without any stay as they are, emptied documents go."""
+    cut = remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept_text"))
+    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that hold a benchmark item."""
+    leaks = written(find_leaks(docs, table(spark, folder, "benchmark")).select("doc_id").distinct(), "leaked")
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+
+
+def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Repeat and thin out documents until each source has its share of the words."""
+    return take(mix_sources(docs, ranked_weights(docs)))
+
 
-STAGES: list = []
+STAGES = [
+    ("language", keep_known_languages),
+    ("near_duplicates", keep_one_of_near_copies),
+    ("repeated_passages", cut_repeated_passages),
+    ("benchmark_leaks", drop_benchmark_leaks),
+    ("source_mix", mix_to_weights),
+]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    """Apply all stages to the ``documents`` table of ``folder``."""
+    docs = table(spark, folder, "documents")
+    for name, stage in STAGES:
+        docs = written(stage(spark, docs, folder), name)
+    return docs

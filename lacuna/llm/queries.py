@@ -12,6 +12,7 @@ from lacuna.functions.ordering import row_index
 from lacuna.llm.archive import build_index, read_archive, write_archive
 from lacuna.llm.common import crc_bucket, written
 from lacuna.llm.language import fit_languages, identify_languages
+from lacuna.llm.leaks import find_leaks
 from lacuna.llm.mixing import mix_sources
 from lacuna.llm.near_duplicates import near_duplicate_groups
 from lacuna.llm.quality import fit_quality, score_quality
@@ -60,12 +61,16 @@ def language_labels(spark: SparkSession, folder: str) -> DataFrame:
         F.col("lang_ambiguous").alias("ambiguous"))
 
 
+def ranked_weights(docs: DataFrame) -> DataFrame:
+    """Weights 1, 2, 3, repeating, for the sources in order of name, null last."""
+    names = docs.select("source").distinct().withColumn("last", F.col("source").isNull())
+    return row_index(names, ["last", "source"], "place").select("source", ((F.col("place") - 1) % 3 + 1).alias("weight"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix takes whose sources weigh 1, 2, 3, repeating in order of name."""
+    """How many words of each document a mix takes in which the sources have their ranked weights."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "source")
-    names = docs.select("source").distinct().withColumn("last", F.col("source").isNull())
-    weights = row_index(names, ["last", "source"], "place").select("source", ((F.col("place") - 1) % 3 + 1).alias("weight"))
-    return mix_sources(docs, weights).select(
+    return mix_sources(docs, ranked_weights(docs)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
@@ -106,3 +111,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeats(docs, window=13).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with the place and the similarity."""
+    return find_leaks(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
