@@ -166,7 +166,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, rounds: int = 3) -> DataFr
     places = _prime(int(spark.conf.get("spark.sql.shuffle.partitions")))
     base = docs.drop("n_words", "n_removed", "kept_text")
     tagged = not base.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty()
-    tag = lambda text: (zlib.crc32(text.encode("utf-8", "surrogatepass")) & 0xFFFFFF) << TAG_SHIFT if tagged and text else 0
+    tag = lambda text: (zlib.crc32(text.encode("utf-8", "surrogatepass")) & 0x7FFFFF) << TAG_SHIFT if tagged and text else 0
 
     def file_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = 0
