@@ -36,8 +36,8 @@ def _beta_cf(x: float, a: float, b: float) -> float:
         delta = d * c
         h *= delta
         if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+            return h
+    raise ArithmeticError(f"the incomplete beta fraction does not converge for a={a}, b={b}")
 
 
 def regularized_beta(x: float, a: float, b: float) -> float:
@@ -110,9 +110,10 @@ def _acklam(p: float) -> float:
 
 
 def t_quantile(p: float, df: float) -> float:
-    """Inverse CDF of Student's t, by bisection on the CDF."""
-    if df > 1e7:
-        return normal_quantile(p)
+    """Inverse CDF of Student's t: bisection on the CDF, or its series in 1/df once the next term is below rounding."""
+    if df > 1e5:
+        z = normal_quantile(p)
+        return z + (z ** 3 + z) / (4 * df) + (5 * z ** 5 + 16 * z ** 3 + 3 * z) / (96 * df ** 2)
 
     def cdf(t):
         tail = 0.5 * regularized_beta(df / (df + t * t), df / 2.0, 0.5)

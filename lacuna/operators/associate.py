@@ -92,7 +92,8 @@ def cramers_v(df: DataFrame, tables: DataFrame, categoricals: list[str]) -> Data
     pair = ["var1", "var2"]
     row_tot = F.sum("n").over(Window.partitionBy(*pair, "level1"))
     col_tot = F.sum("n").over(Window.partitionBy(*pair, "level2"))
-    cells = tables.withColumn("_t", F.col("n") * F.col("n") / (row_tot * col_tot))
+    n = F.col("n").cast("double")  # products of counts outgrow a bigint
+    cells = tables.withColumn("_t", n * n / (row_tot.cast("double") * col_tot))
     stats = cells.groupBy(*pair).agg(
         F.sum("n").alias("_n"), F.sum("_t").alias("_s"),
         F.countDistinct("level1").alias("_r"), F.countDistinct("level2").alias("_c"))

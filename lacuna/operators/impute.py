@@ -201,7 +201,8 @@ def rubin_pool(estimates: DataFrame, group: list[str], dfcom: float = 1.0e7) ->
     """Rubin's rules per group (one group per analysis and term) over ``imp`` estimates.
 
     Takes ``estimate`` and ``variance`` columns; groups with fewer than two
-    usable imputations are left out.
+    usable imputations are left out. Where a variance is 0, the figures it
+    leaves undefined are null.
     """
     from lacuna.functions.distributions import t_pvalue_col
 
@@ -213,14 +214,14 @@ def rubin_pool(estimates: DataFrame, group: list[str], dfcom: float = 1.0e7) ->
     g = g.where(F.col("m") >= 2)
     inflate = F.lit(1.0) + F.lit(1.0) / F.col("m")
     total = F.col("within") + inflate * F.col("between")
-    lam = inflate * F.col("between") / F.col("total")
-    r = inflate * F.col("between") / F.col("within")
+    lam = F.try_divide(inflate * F.col("between"), F.col("total"))
+    r = F.try_divide(inflate * F.col("between"), F.col("within"))
     nu = F.lit((dfcom + 1.0) / (dfcom + 3.0) * dfcom) * (F.lit(1.0) - F.col("_lambda"))
-    df = F.lit(1.0) / (F.col("_lambda") * F.col("_lambda") / (F.col("m") - 1) + F.lit(1.0) / F.col("_nu"))
+    df = F.lit(1.0) / (F.col("_lambda") * F.col("_lambda") / (F.col("m") - 1) + F.try_divide(F.lit(1.0), F.col("_nu")))
     out = (g.withColumn("total", total).withColumn("_lambda", lam).withColumn("_r", r)
            .withColumn("_nu", nu).withColumn("df", df)
            .withColumn("se", F.sqrt("total"))
-           .withColumn("t_value", F.col("estimate") / F.col("se")))
+           .withColumn("t_value", F.try_divide("estimate", "se")))
     out = out.withColumn("p_value", t_pvalue_col(F.col("t_value"), F.col("df")))
     out = out.withColumn("fmi", (F.col("_r") + F.lit(2.0) / (F.col("df") + 3)) / (F.col("_r") + 1))
     return out.select(*group, "m", "estimate", "within", "between", "total", "se", "t_value", "df",

@@ -298,17 +298,17 @@ def gvif(mom: DataFrame, group: list[str], term_names: list[str], term_vars: lis
             if np.any(d <= 0):
                 continue
             R = cross / np.outer(d, d)
-            detR = np.linalg.det(R)
-            if not detR > 1e-12 * 1:
+            # Singular by numerical rank; a determinant also shrinks with every sound term.
+            if np.linalg.matrix_rank(R, hermitian=True) < k:
                 continue
+            logdet = lambda terms: np.linalg.slogdet(R[np.ix_(terms, terms)])[1] if terms else 0.0
+            whole = logdet(list(range(k)))
             for v in variables:
                 j = [i for i, tv in enumerate(term_vars) if tv == v]
                 if not j:
                     continue
                 o = [i for i in range(k) if i not in j]
-                dj = np.linalg.det(R[np.ix_(j, j)])
-                do = np.linalg.det(R[np.ix_(o, o)]) if o else 1.0
-                g = float(dj * do / detR)
+                g = float(np.exp(logdet(j) + logdet(o) - whole))
                 row = {gname: rec[gname] for gname in group}
                 row.update(variable=v, df=len(j), gvif=g, gvif_adj=g ** (1.0 / (2 * len(j))))
                 out.append(row)

@@ -247,9 +247,11 @@ def pool_completed_fits(spark: SparkSession, folder: str, m: int = M, dfcom: flo
     """Reduced log-cost model fitted on every completed dataset, pooled by Rubin's rules.
 
     All chains share one level table (from the current lines), so their terms
-    line up. With ``out`` the per-chain coefficients and covariances and the
-    pooled table are also written there as parquet.
+    line up. The per-chain coefficients and covariances and the pooled table are
+    written as parquet below ``out``, or else below a new shared folder.
     """
+    from lacuna.session import fresh_dir
+
     from lacuna.operators import regress as rops
     from lacuna.plans.regress import fit_log_cost, model_specs
 
@@ -264,12 +266,11 @@ def pool_completed_fits(spark: SparkSession, folder: str, m: int = M, dfcom: flo
         "imp", "term", "estimate", (F.col("std_error") * F.col("std_error")).alias("variance"))
     pooled = ops.rubin_pool(per_chain, ["term"], dfcom).select(
         "term", "m", "estimate", "within", "between", "total", "se", "df", "p_value", "fmi")
-    if out:
-        coefs.write.mode("overwrite").parquet(f"{out}/chain_coefficients")
-        rops.covariance_table(model.fits, ["imp"]).write.mode("overwrite").parquet(f"{out}/chain_covariance")
-        pooled.write.mode("overwrite").parquet(f"{out}/pooled")
-        return spark.read.parquet(f"{out}/pooled")
-    return pooled
+    out = out or fresh_dir(spark, "pooled-fits")
+    coefs.write.mode("overwrite").parquet(f"{out}/chain_coefficients")
+    rops.covariance_table(model.fits, ["imp"]).write.mode("overwrite").parquet(f"{out}/chain_covariance")
+    pooled.write.mode("overwrite").parquet(f"{out}/pooled")
+    return spark.read.parquet(f"{out}/pooled")
 
 
 def roles_response(spark: SparkSession, folder: str) -> str:
@@ -303,6 +304,8 @@ def lasso_impute(spark: SparkSession, folder: str, reg: float = 0.01) -> DataFra
 
     Predictor measures enter mean-filled, categoricals as 0/1 dummies against
     their first level (a missing answer is all zeros). Observed cells stay.
+    ``reg`` is the penalty for a target of standard deviation 1, so it bites
+    alike on dollars and on beds.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
@@ -319,10 +322,11 @@ def lasso_impute(spark: SparkSession, folder: str, reg: float = 0.01) -> DataFra
                             *[F.expr(sql).alias(f"_d{i}") for i, (_, _, sql) in enumerate(terms)])
     base = cur.select(*KEYS, *measures).join(dummies, KEYS)
     out = base
+    spread = cur.agg(*[F.stddev_samp(t).alias(t) for t in targets]).first().asDict() if targets else {}
     for t in targets:
         features = [f"_f_{m}" for m in measures if m != t] + [f"_d{i}" for i in range(len(terms))]
         assembler = VectorAssembler(inputCols=features, outputCol="_x")
-        model = LinearRegression(featuresCol="_x", labelCol=t, regParam=reg, elasticNetParam=1.0,
+        model = LinearRegression(featuresCol="_x", labelCol=t, regParam=reg * (spread[t] or 1.0), elasticNetParam=1.0,
                                  standardization=True).fit(assembler.transform(base.where(F.col(t).isNotNull())))
         pred = F.lit(model.intercept)
         for name, b in zip(features, model.coefficients.toArray().tolist()):

@@ -23,10 +23,11 @@ VERSION = "version"
 
 def sheet_stream(spark: SparkSession, folder: str, sheet: str, roles: Roles,
                  files_per_batch: int = 1) -> DataFrame:
-    """One sheet's parquet files as a stream, typed by role and tagged with its wave."""
+    """One sheet's parquet files, one or many, as a stream, typed by role and tagged with its wave."""
     schema = spark.read.parquet(f"{folder}/{sheet}.parquet").schema
-    raw = (spark.readStream.schema(schema).option("pathGlobFilter", f"{sheet}.parquet")
-           .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+    # As a pattern, the path may be one file or a folder of part files; a plain path has to be a folder.
+    raw = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+           .parquet(f"{folder}/{sheet}.parque[t]"))
     check_sheet(raw, roles, sheet)
     return cast_by_role(raw, roles).withColumn(WAVE, F.lit(SHEET_WAVES[sheet]))
 

@@ -35,7 +35,7 @@ def test_upsert_ignores_late_lines_and_replays(spark):
 
 def test_streamed_area_rollup_matches_batch(spark, data_dir):
     from lacuna.plans import areas
-    from lacuna.plans.testing import compare_frames
+    from compare import compare_frames
 
     path = os.path.join(data_dir, "sf0.001")
     got = areas.stream_area_rollup(spark, path).toPandas()
