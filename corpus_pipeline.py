@@ -19,6 +19,9 @@ from lacuna.llm.near_duplicates import near_duplicate_groups
 from lacuna.llm.queries import ranked_weights, table
 from lacuna.llm.substrings import remove_repeats
 
+#: So many ids of copies (about 80 MB) go to every task, which spares the texts a shuffle; more meet them in one.
+BROADCAST_IDS = 5_000_000
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language, that is null texts and those without letters."""
@@ -28,11 +31,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest doc_id; rows that repeat an id count once."""
-    first = written(near_duplicate_groups(docs).where("doc_id = component_id").groupBy("doc_id").count(), "kept")
-    kept = docs.join(first.select("doc_id"), "doc_id", "left_semi")
-    if not first.where("count > 1").isEmpty():
-        kept = kept.dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    groups = written(near_duplicate_groups(docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copy"), F.count(F.lit(1)).alias("n")), "groups")
+    copies = groups.where("copy").select("doc_id")
+    kept = docs.join(F.broadcast(copies) if copies.count() <= BROADCAST_IDS else copies, "doc_id", "left_anti")
+    if not groups.where("n > 1").isEmpty():
+        kept = kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    return kept.select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
