@@ -84,7 +84,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(shares, pa.binary())], ["label", "weight", "ids", "shares"])
 
 
-def fit_languages(docs: DataFrame, labels: DataFrame, per_language: int = 800, steps: int = 150) -> LanguageModel:
+def fit_languages(docs: DataFrame, labels: DataFrame, per_language: int = 500, steps: int = 150) -> LanguageModel:
     """Fit one logistic classifier per codeword bit.
 
     ``docs`` has (doc_id, text), ``labels`` (doc_id, label). At most about
@@ -106,7 +106,7 @@ def fit_languages(docs: DataFrame, labels: DataFrame, per_language: int = 800, s
     y = code[place]
     balance = (1 / np.bincount(place, minlength=len(languages)))[place][:, None].astype(np.float32)
     balance /= balance.sum()
-    scale = 1 / np.sqrt((x ** 2).mean(0) + 1e-7)
+    scale = 1 / np.sqrt(np.einsum("ij,ij->j", x, x) / len(x) + 1e-7)
     x *= scale
     w, b = np.zeros((size, code.shape[1]), np.float32), np.zeros(code.shape[1])
     m, v = np.zeros_like(w), np.zeros_like(w)
