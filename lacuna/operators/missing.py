@@ -64,7 +64,7 @@ def percent_label(name: F.Column, rate: F.Column) -> F.Column:
 def missing_map(df: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
     """One record per line and variable: is the cell missing, with a labelled variable."""
     rates = missing_rates(df, columns)
-    numbered = row_index(df.select(*keys, *columns), order)
+    numbered = row_index(df.select(*dict.fromkeys([*keys, *columns])), order)
     long = numbered.select(*keys, "row_index", F.explode(F.array(*[
         F.struct(F.lit(c).alias("variable"), F.col(c).isNull().alias("missing"))
         for c in columns])).alias("_f")).select(*keys, "row_index", "_f.variable", "_f.missing")
