@@ -1 +1 @@
-"""Readers and writers: survey sheets, CSV exports, workbooks and boundary files."""
+"""Readers and writers: survey sheets, role table and CSV exports."""
