@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from lacuna.operators import impute as ops
 from lacuna.operators.regress import factor_levels
 from lacuna.plans.common import key_and, survey
-from lacuna.roles import WAVE
-from lacuna.session import work_dir
+from lacuna.roles import WAVE, Roles
+from lacuna.session import fresh_dir, work_dir
 from lacuna.sources.sheets import read_table
 
 KEYS = ["facility_id", WAVE]
@@ -250,26 +250,37 @@ def pool_completed_fits(spark: SparkSession, folder: str, m: int = M, dfcom: flo
     line up. The per-chain coefficients and covariances and the pooled table are
     written as parquet below ``out``, or else below a new shared folder.
     """
-    from lacuna.session import fresh_dir
+    roles, _, completed = _completed(spark, folder, m, after=[roles_response(spark, folder)])
+    _, cur = survey(spark, folder, key_and(roles.categoricals_with_wave))
+    return pool_reduced_fits(roles, completed, cur, dfcom, out).select(
+        "term", "m", "estimate", "within", "between", "total", "se", "df", "p_value", "fmi")
 
+
+def pool_reduced_fits(roles: Roles, completed: DataFrame, cur: DataFrame, dfcom: float = 1.0e7,
+                      out: str | None = None) -> DataFrame:
+    """Fit the reduced log-cost model per ``imp`` of ``completed``, write the fits and pool them.
+
+    Factor levels come from ``cur``. ``n_obs`` is the number of lines of one fit.
+    """
     from lacuna.operators import regress as rops
     from lacuna.plans.regress import fit_log_cost, model_specs
 
-    roles, _, completed = _completed(spark, folder, m, after=[roles_response(spark, folder)])
-    _, cur = survey(spark, folder, key_and(roles.categoricals_with_wave))
+    spark = completed.sparkSession
     cats = roles.categoricals_with_wave
     terms = rops.design_terms(cats, roles.frame_measures, factor_levels(cur, cats))
     reduced = {"reduced": model_specs(terms)["reduced"]}
-    model = fit_log_cost(roles, completed, cur, group=["imp"], models=reduced)
-    coefs = rops.coefficient_table(model.fits, ["imp"])
+    out = out or fresh_dir(spark, "pooled-fits")
+    # Written first, so that coefficients, covariances and the pooled table share one pass over the lines.
+    fit_log_cost(roles, completed, cur, group=["imp"], models=reduced).fits.write.parquet(f"{out}/fits")
+    fits = spark.read.parquet(f"{out}/fits")
+    coefs = rops.coefficient_table(fits, ["imp"])
     per_chain = coefs.where(F.col("estimate").isNotNull() & F.col("std_error").isNotNull()).select(
         "imp", "term", "estimate", (F.col("std_error") * F.col("std_error")).alias("variance"))
-    pooled = ops.rubin_pool(per_chain, ["term"], dfcom).select(
-        "term", "m", "estimate", "within", "between", "total", "se", "df", "p_value", "fmi")
-    out = out or fresh_dir(spark, "pooled-fits")
-    coefs.write.mode("overwrite").parquet(f"{out}/chain_coefficients")
-    rops.covariance_table(model.fits, ["imp"]).write.mode("overwrite").parquet(f"{out}/chain_covariance")
-    pooled.write.mode("overwrite").parquet(f"{out}/pooled")
+    # One row: the number of lines with a response, which no chain changes.
+    n_obs = fits.agg(F.max("n").cast("bigint").alias("n_obs"))
+    coefs.write.parquet(f"{out}/chain_coefficients")
+    rops.covariance_table(fits, ["imp"]).write.parquet(f"{out}/chain_covariance")
+    ops.rubin_pool(per_chain, ["term"], dfcom).crossJoin(n_obs).write.parquet(f"{out}/pooled")
     return spark.read.parquet(f"{out}/pooled")
 
 
