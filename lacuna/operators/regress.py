@@ -1,8 +1,7 @@
 """Least squares for log-cost models, with tests, diagnostics and collinearity checks.
 
-The data is touched by two aggregates: per-group means and SDs of the design
-columns, then sums of products of the standardised columns. From these
-moments a grouped pandas step solves each model (a p x p problem, p being
+The data is touched once: every task reduces its lines to means and products
+of the design columns, which are then merged per group. From these moments a grouped pandas step solves each model (a p x p problem, p being
 the number of terms) and derives coefficients, covariances and fit
 statistics. Several models over the same lines (full and reduced) share one
 moment pass. Per-line work (fitted values, residuals) joins the small
@@ -12,9 +11,11 @@ coefficient table back to the lines.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType, StructField,
@@ -81,32 +82,55 @@ def design_long(wide: DataFrame, keys: list[str], terms: list[tuple[str, str, st
     return wide.selectExpr(*[ident(k) for k in keys], "y", f"inline(array({', '.join(cells)}))")
 
 
+def _together(parts: Iterable[tuple]) -> tuple:
+    """Count, means and centred products of several sets of lines taken as one."""
+    n, mean, cross = 0, 0.0, 0.0
+    for count, m, c in parts:
+        gap, total = m - mean, n + count
+        cross = cross + c + np.outer(gap, gap) * (n * count / total)
+        mean, n = mean + gap * (count / total), total
+    return n, mean, cross
+
+
 def moments(wide: DataFrame, group: list[str], k: int) -> DataFrame:
-    """Per group: n, means and SDs of x0..xk-1 and y, and sums of standardised products."""
-    cols = [f"x{i}" for i in range(k)] + ["y"]
-    first = wide.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.expr(f"avg({c})").alias(f"m_{c}") for c in cols],
-        *[F.expr(f"stddev_pop({c})").alias(f"s_{c}") for c in cols])
-    # One row per group (one per model fit): small by construction.
-    joined = wide.join(F.broadcast(first), group) if group else wide.crossJoin(F.broadcast(first))
-    z = {c: f"CASE WHEN s_{c} > 0 THEN ({c} - m_{c}) / s_{c} ELSE 0.0D END" for c in cols}
-    standardised = joined.selectExpr(*[ident(g) for g in group], *[f"{z[c]} AS z_{c}" for c in cols])
-    prods = [f"sum(z_{a} * z_{b}) AS p_{i}_{j}" for i, a in enumerate(cols)
-             for j, b in enumerate(cols) if i <= j]
-    sums = standardised.groupBy(*group).agg(*[F.expr(p) for p in prods])
-    out = first.join(sums, group) if group else first.crossJoin(sums)
-    size = len(cols)
-    flat = []
-    for i in range(size):
-        for j in range(size):
-            a, b = min(i, j), max(i, j)
-            flat.append(f"p_{a}_{b}")
-    return out.selectExpr(
-        *[ident(g) for g in group], "n",
-        f"array({', '.join('m_' + c for c in cols)}) AS means",
-        f"array({', '.join('s_' + c for c in cols)}) AS sds",
-        f"array({', '.join(flat)}) AS cross")
+    """Per group: n, means and SDs of x0..xk-1 and y, and sums of standardised products.
+
+    Lines are read once. Every task turns its Arrow batches into one matrix per
+    group; these meet in 64 slots and then in one row, so that no step holds more
+    than a small share of the tasks' matrices.
+    """
+    ship_package(wide.sparkSession)
+    cols, keys = [f"x{i}" for i in range(k)] + ["y"], group or ["_all"]
+    lines = (wide if group else wide.withColumn("_all", F.lit(0))).select(*keys, *cols)
+    schema = StructType([lines.schema[g] for g in keys] + [
+        StructField("slot", IntegerType()), StructField("n", LongType()),
+        StructField("means", ArrayType(DoubleType())), StructField("cross", ArrayType(DoubleType()))])
+
+    def row(key: tuple, slot: int, n: int, mean: np.ndarray, cross: np.ndarray) -> tuple:
+        return (*key, slot, n, mean, cross.ravel())
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, slot = {}, TaskContext.get().partitionId() % 64
+        for batch in batches:
+            for key, part in batch.groupby(keys, dropna=False):
+                x = part[cols].to_numpy(float)
+                mean = x.mean(0)
+                own = (len(x), mean, (x - mean).T @ (x - mean))
+                held[key] = _together([held[key], own]) if key in held else own
+        yield pd.DataFrame([row(key, slot, *m) for key, m in held.items()], columns=schema.names)
+
+    def merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        size = len(cols)
+        parts = ((n, np.asarray(m), np.asarray(c).reshape(size, size)) for n, m, c in zip(rows["n"], rows["means"], rows["cross"]))
+        return pd.DataFrame([row(key[:len(keys)], 0, *_together(parts))], columns=schema.names)
+
+    merged = (lines.mapInPandas(read, schema).groupBy(*keys, "slot").applyInPandas(merge, schema)
+              .groupBy(*keys).applyInPandas(merge, schema))
+    sds = F.transform(F.sequence(F.lit(0), F.lit(k)), lambda i: F.sqrt(F.get("cross", i * (k + 2)) / F.col("n")))
+    scale = lambda i: F.get("sds", F.floor(i / (k + 1)).cast("int")) * F.get("sds", i % (k + 1))
+    return merged.withColumn("sds", sds).select(
+        *group, "n", "means", "sds",
+        F.transform("cross", lambda c, i: F.when(scale(i) > 0, c / scale(i)).otherwise(0.0)).alias("cross"))
 
 
 FIT_FIELDS = [
@@ -246,9 +270,8 @@ def covariance_table(fits: DataFrame, group: list[str]) -> DataFrame:
     return c.where(F.col("cov").isNotNull())
 
 
-def predict(wide: DataFrame, fits: DataFrame, group: list[str], k: int) -> DataFrame:
-    """Lines of every model with ``fitted`` and ``residual``; the coefficient table is one row per fit."""
-    models = [r.model for r in fits.select("model").distinct().collect()]
+def predict(wide: DataFrame, fits: DataFrame, group: list[str], k: int, models: Iterable[str]) -> DataFrame:
+    """Lines of each of the ``models`` with ``fitted`` and ``residual``; the coefficient table is one row per fit."""
     lines = wide.withColumn("model", F.explode(F.array(*[F.lit(m) for m in models])))
     coefs = F.broadcast(fits.select(*group, "model", "coef"))
     joined = lines.join(coefs, group + ["model"])

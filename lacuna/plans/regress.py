@@ -18,6 +18,7 @@ from lacuna.operators import profile
 from lacuna.operators import regress as ops
 from lacuna.plans.common import key_and, survey
 from lacuna.roles import WAVE, Roles, load_roles
+from lacuna.session import fresh_dir
 
 REDUCED_DROPS = ["beds", "rn_fte", "plant_assets"]
 KEYS = ["facility_id", WAVE]
@@ -31,10 +32,16 @@ class LogCostModel:
     moments: DataFrame
     fits: DataFrame
     group: list
+    models: dict
 
-    @property
-    def k(self) -> int:
-        return len(self.terms)
+    def predictions(self) -> DataFrame:
+        """Fitted values and residuals of every model on its kept lines."""
+        return ops.predict(self.wide, self.fits, self.group, len(self.terms), self.models)
+
+    def inflation(self) -> DataFrame:
+        """Generalised variance inflation of every frame variable."""
+        variables = self.roles.categoricals_with_wave + self.roles.frame_measures
+        return ops.gvif(self.moments, self.group, [t for t, _, _ in self.terms], [v for _, v, _ in self.terms], variables)
 
 
 def model_specs(terms, drops=REDUCED_DROPS) -> dict[str, list[str]]:
@@ -46,21 +53,31 @@ def model_specs(terms, drops=REDUCED_DROPS) -> dict[str, list[str]]:
 def fit_log_cost(roles: Roles, lines: DataFrame, levels_from: DataFrame,
                  group: list[str] | None = None, keys: list[str] = KEYS,
                  models: dict[str, list[str]] | None = None) -> LogCostModel:
-    """Fit the full and reduced log-cost models on ``lines`` (grouped by ``group``)."""
+    """Fit the full and reduced log-cost models on ``lines`` (grouped by ``group``).
+
+    The moments, one row per group, are written, so that fits and collinearity share one pass.
+    """
     group = group or []
     cats = roles.categoricals_with_wave
     levels = ops.factor_levels(levels_from, cats)
     terms = ops.design_terms(cats, roles.frame_measures, levels)
     variables = cats + roles.frame_measures
     wide = ops.design_wide(lines, group + keys, roles.response, variables, terms)
-    mom = ops.moments(wide, group, len(terms))
-    fits = ops.fit_models(mom, group, [t for t, _, _ in terms], models or model_specs(terms))
-    return LogCostModel(roles, terms, wide, mom, fits, group)
+    path = fresh_dir(lines.sparkSession, "moments")
+    ops.moments(wide, group, len(terms)).write.parquet(path)
+    mom = lines.sparkSession.read.parquet(path)
+    models = models or model_specs(terms)
+    fits = ops.fit_models(mom, group, [t for t, _, _ in terms], models)
+    return LogCostModel(roles, terms, wide, mom, fits, group, models)
 
 
 def _survey_model(spark: SparkSession, folder: str) -> LogCostModel:
     roles = load_roles(spark, folder)
     _, cur = survey(spark, folder, key_and(roles.frame_columns, roles.response))
+    # Levels, moments and predictions all read these lines: reduce the sheets once.
+    path = fresh_dir(spark, "current-lines")
+    cur.write.parquet(path)
+    cur = spark.read.parquet(path)
     return fit_log_cost(roles, cur, cur)
 
 
@@ -104,14 +121,14 @@ def ols_covariance(spark: SparkSession, folder: str) -> DataFrame:
 def predict_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """Fitted values and residuals (log scale) of both models on their kept lines."""
     m = _survey_model(spark, folder)
-    p = ops.predict(m.wide, m.fits, [], m.k)
+    p = m.predictions()
     return p.select("model", *KEYS, "y", "fitted", "residual")
 
 
 def ols_fit_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Residual quartiles, residual SE, R², adjusted R² and the F test per model."""
     m = _survey_model(spark, folder)
-    p = ops.predict(m.wide, m.fits, [], m.k)
+    p = m.predictions()
     s = ops.fit_summary(m.fits, p, [])
     return s.select("model", "n", "resid_min", "resid_q1", "resid_median", "resid_q3", "resid_max",
                     "df_residual", "sigma", "r_squared", "adj_r_squared", "f_statistic", "f_p_value")
@@ -120,21 +137,20 @@ def ols_fit_summary(spark: SparkSession, folder: str) -> DataFrame:
 def variance_inflation(spark: SparkSession, folder: str) -> DataFrame:
     """Generalised variance inflation per frame variable of the full model."""
     m = _survey_model(spark, folder)
-    variables = m.roles.categoricals_with_wave + m.roles.frame_measures
-    return ops.gvif(m.moments, [], [t for t, _, _ in m.terms], [v for _, v, _ in m.terms], variables)
+    return m.inflation()
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """In-sample MSE, MAE and R² of each model over its kept lines."""
     m = _survey_model(spark, folder)
-    return ops.regression_metrics(ops.predict(m.wide, m.fits, [], m.k), []).select(
+    return ops.regression_metrics(m.predictions(), []).select(
         "model", "n", "mse", "mae", "r_squared")
 
 
 def residual_qq(spark: SparkSession, folder: str) -> DataFrame:
     """Normal Q-Q data of each model's residuals with the quartile line."""
     m = _survey_model(spark, folder)
-    p = ops.predict(m.wide, m.fits, [], m.k)
+    p = m.predictions()
     return ops.residual_qq(p, [WAVE, "facility_id"], []).select(
         "model", "facility_id", WAVE, "i", "residual", "theoretical", "line_slope", "line_intercept")
 
@@ -142,12 +158,12 @@ def residual_qq(spark: SparkSession, folder: str) -> DataFrame:
 def scale_location(spark: SparkSession, folder: str) -> DataFrame:
     """Square root of absolute raw residual against fitted value, per model."""
     m = _survey_model(spark, folder)
-    p = ops.predict(m.wide, m.fits, [], m.k)
+    p = m.predictions()
     return p.select("model", *KEYS, "fitted", F.sqrt(F.abs("residual")).alias("sqrt_abs_residual"))
 
 
 def residual_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Residual histogram per model with about thirty bins at round widths."""
     m = _survey_model(spark, folder)
-    p = ops.predict(m.wide, m.fits, [], m.k)
+    p = m.predictions()
     return profile.histogram(p.select("model", F.col("residual").alias("value")), ["model"], bins=30)
