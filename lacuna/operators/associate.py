@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lacuna.functions.sqltext import ident, named_struct, text
-from lacuna.operators.profile import level_combinations
 
 
 def _pairs(names: list[str], diagonal: bool) -> list[tuple[int, int]]:
@@ -51,18 +50,16 @@ def strong_correlations(pearson: DataFrame, threshold: float = 0.7) -> DataFrame
 
 
 def contingency_tables(df: DataFrame, categoricals: list[str]) -> DataFrame:
-    """``(var1, var2, level1, level2, n)`` for var1 before var2, over lines with both present."""
-    combos = level_combinations(df, categoricals)
-    cells = []
-    for i, j in _pairs(categoricals, diagonal=False):
-        a, b = f"CAST({ident(categoricals[i])} AS STRING)", f"CAST({ident(categoricals[j])} AS STRING)"
-        cells.append(f"CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL THEN " + named_struct(
-            {"var1": text(categoricals[i]), "var2": text(categoricals[j]),
-             "level1": a, "level2": b}) + " END")
-    exploded = combos.selectExpr("_w", f"explode(array({', '.join(cells)})) AS _c").where(
-        "_c IS NOT NULL").select("_w", "_c.*")
-    return exploded.groupBy("var1", "var2", "level1", "level2").agg(
-        F.sum("_w").cast("bigint").alias("n"))
+    """``(var1, var2, level1, level2, n)`` for var1 before var2, over lines with both present.
+
+    Each task counts its own cells first, so only cells are shuffled, not lines.
+    """
+    cells = [named_struct({"var1": text(categoricals[i]), "var2": text(categoricals[j]),
+                           "level1": f"CAST({ident(categoricals[i])} AS STRING)",
+                           "level2": f"CAST({ident(categoricals[j])} AS STRING)"})
+             for i, j in _pairs(categoricals, diagonal=False)]
+    return (df.selectExpr(f"inline(array({', '.join(cells)}))").where("level1 IS NOT NULL AND level2 IS NOT NULL")
+            .groupBy("var1", "var2", "level1", "level2").agg(F.count(F.lit(1)).alias("n")))
 
 
 def pair_eligibility(df: DataFrame, tables: DataFrame, categoricals: list[str],
