@@ -1,7 +1,6 @@
 """Association measures: pairwise Pearson, contingency tables, Cramér's V and eta.
 
-Every measure is computed from one aggregate over the lines (or over the
-counted level combinations), so the number of scans does not grow with the
+Every measure is computed from one aggregate over the lines, so the number of scans does not grow with the
 number of variable pairs.
 """
 
@@ -98,12 +97,15 @@ def cramers_v(df: DataFrame, tables: DataFrame, categoricals: list[str]) -> Data
     k = F.least("_r", "_c") - 1
     v = F.when((F.col("_n") > 5) & (F.col("_r") >= 2) & (F.col("_c") >= 2),
                F.sqrt(chi2 / (F.col("_n") * k)))
-    eligible = pair_eligibility(df, tables, categoricals).select(*pair)
-    upper = eligible.join(stats.select(*pair, v.alias("v")), pair, "left")
-    lower = upper.select(F.col("var2").alias("var1"), F.col("var1").alias("var2"), "v")
-    diag = df.sparkSession.createDataFrame([(c, c, 1.0) for c in categoricals],
-                                           "var1 string, var2 string, v double")
-    return upper.unionByName(lower).unionByName(diag)
+    pairs = df.sparkSession.createDataFrame([(categoricals[i], categoricals[j])
+                                             for i, j in _pairs(categoricals, diagonal=True)],
+                                            "var1 string, var2 string")
+    upper = pairs.join(stats.select(*pair, v.alias("v")), pair, "left")
+    same = F.col("var1") == F.col("var2")
+    # Both orders come from one row, so that the lines are counted once.
+    given = F.struct("var1", "var2", F.when(same, 1.0).otherwise(F.col("v")).alias("v"))
+    turned = F.struct(F.col("var2").alias("var1"), F.col("var1").alias("var2"), "v")
+    return upper.select(F.inline(F.when(same, F.array(given)).otherwise(F.array(given, turned))))
 
 
 def correlation_ratio(df: DataFrame, categoricals: list[str], measures: list[str]) -> DataFrame:
