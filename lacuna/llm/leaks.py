@@ -8,13 +8,18 @@ distance, and the weighted similarity of the shingles themselves decides.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.llm.common import written
 
 BITS = 64
-BLOCKS = 8
+BLOCKS = 4
+WIDTH = BITS // BLOCKS
+#: Bits that may differ in an indexed block: some 10,000 index rows per item, and every item within 19 bits is found.
+FLIPS = 4
+REACH = BLOCKS * (FLIPS + 1) - 1
 #: Item shingles that every task may get; more of them meet the corpus in a shuffle.
 BROADCAST_SHINGLES = 1_000_000
 
@@ -41,25 +46,27 @@ def simhash_of(rows: DataFrame, keys: list[str], hashes: str) -> DataFrame:
     return rows.join(marks, keys)
 
 
-def block_keys(mark: str, flips: int) -> Column:
-    """The fingerprint's eight bytes, each with its place; with ``flips``, also every value one bit away."""
-    part = lambda i: F.shiftrightunsigned(mark, 8 * i).bitwiseAND(255)
-    near = [0] + [1 << b for b in range(8)] * flips
-    return F.array(*[part(i).bitwiseXOR(F.lit(x)) + 256 * i for i in range(BLOCKS) for x in near])
+def block_keys(rows: DataFrame, mark: str, flips: int) -> DataFrame:
+    """One row per ``key``: each 16-bit block of the fingerprint with its place, and every value up to ``flips`` bits away."""
+    values = np.arange(1 << WIDTH)
+    masks = F.lit(values[np.bitwise_count(values) <= flips])
+    block = lambda i: F.shiftrightunsigned(mark, WIDTH * i).bitwiseAND((1 << WIDTH) - 1) + (i << WIDTH)
+    return (rows.withColumn("block", F.explode(F.array(*[block(i) for i in range(BLOCKS)])))
+            .withColumn("mask", F.explode(masks)).withColumn("key", F.col("block").bitwiseXOR(F.col("mask"))).drop("block", "mask"))
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity: float = 0.8, distance: int = 15) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity: float = 0.8, distance: int = REACH) -> DataFrame:
     """(doc_id, item_id, start, similarity, distance) for every item found in a document, at its best place.
 
     ``docs`` has (doc_id, text), ``items`` (item_id, text). ``start`` counts words
     from 0. Similarity is the sum of the smaller over the sum of the larger counts
-    of each shingle in the window and the item. A fingerprint at most 15 bits away
-    has a byte with one differing bit at most, so ``distance`` may not exceed 15.
+    of each shingle in the window and the item. A fingerprint at most 19 bits away
+    has a block with four differing bits at most, so ``distance`` may not exceed 19.
     Items and texts that are null or shorter than a shingle match nothing, and rows
     with a null id are left out. Repeated items are reported under each id.
     """
-    if distance > 2 * BLOCKS - 1:
-        raise ValueError("distance can be 15 at most")
+    if distance > REACH:
+        raise ValueError(f"distance can be {REACH} at most")
     asked = written(items.where("item_id is not null").select("item_id", shingle_hashes("text", shingle).alias("item"))
                     .where(F.size("item") > 0).distinct(), "items")
     parts = written(asked.select(F.posexplode("item").alias("offset", "h"), F.size("item").alias("length")).distinct(),
@@ -77,8 +84,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity:
     marked = simhash_of(windows, ["id"], "window")
     index = simhash_of(asked, ["item_id"], "item").withColumnRenamed("mark", "item_mark")
     near = F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark")))
-    pairs = (marked.select("id", "mark", F.explode(block_keys("mark", 0)).alias("key"))
-             .join(index.select("item_id", "item_mark", F.explode(block_keys("item_mark", 1)).alias("key")), "key")
+    pairs = (block_keys(marked.select("id", "mark"), "mark", 0)
+             .join(block_keys(index.select("item_id", "item_mark"), "item_mark", FLIPS), "key")
              .where(near <= distance).select("id", "item_id", near.alias("distance")).distinct())
     count = lambda array, x: F.size(F.filter(array, lambda y: y == x))
     shared = F.aggregate(F.array_distinct("item"), F.lit(0), lambda n, x: n + F.least(count("window", x), count("item", x)))

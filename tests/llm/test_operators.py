@@ -84,6 +84,15 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert leaks.find_leaks(spark.createDataFrame([], DOCS), spark.createDataFrame(items, "item_id long, text string")).count() == 0
 
 
+def test_leaks_with_one_changed_word_are_found(spark):
+    # Seeds whose fingerprint moves by 16 to 19 bits when the word in the middle changes.
+    items = [(i, prose(i, 49 + i % 11)) for i in (95, 273, 438, 499, 576, 693)]
+    rows = [(i, " ".join("other" if j == (49 + i % 11) // 2 else w for j, w in enumerate(t.split()))) for i, t in items]
+    got = leaks.find_leaks(spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i, _ in items}
+    assert all(r.similarity >= 0.8 and r.distance > 15 for r in got)
+
+
 def test_url_rules_by_cascade(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("b.net", "", "block"), ("org", "/x", "block")]
     pages = [f"http://{h}{p}" for h in ("org", "a.example.org", "Example.ORG", "xorg", "b.net", "c.b.net", "o.org:80")
