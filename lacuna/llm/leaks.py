@@ -63,12 +63,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity:
     of each shingle in the window and the item. A fingerprint at most 19 bits away
     has a block with four differing bits at most, so ``distance`` may not exceed 19.
     Items and texts that are null or shorter than a shingle match nothing, and rows
-    with a null id are left out. Repeated items are reported under each id.
+    with a null id are left out. Repeated items are reported under each id, and
+    different texts under one id are each looked for.
     """
     if distance > REACH:
         raise ValueError(f"distance can be {REACH} at most")
     asked = written(items.where("item_id is not null").select("item_id", shingle_hashes("text", shingle).alias("item"))
-                    .where(F.size("item") > 0).distinct(), "items")
+                    .where(F.size("item") > 0).distinct().withColumn("item_key", F.xxhash64("item_id", "item")), "items")
     parts = written(asked.select(F.posexplode("item").alias("offset", "h"), F.size("item").alias("length")).distinct(),
                     "item-shingles")
     small = F.broadcast if parts.count() <= BROADCAST_SHINGLES else lambda df: df
@@ -82,14 +83,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity:
                .where(F.size("window") > 0).distinct())
     windows = written(windows.withColumn("id", F.xxhash64("doc_id", "start", "window")), "windows")
     marked = simhash_of(windows, ["id"], "window")
-    index = simhash_of(asked, ["item_id"], "item").withColumnRenamed("mark", "item_mark")
+    index = simhash_of(asked, ["item_key"], "item").withColumnRenamed("mark", "item_mark")
     near = F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark")))
     pairs = (block_keys(marked.select("id", "mark"), "mark", 0)
-             .join(block_keys(index.select("item_id", "item_mark"), "item_mark", FLIPS), "key")
-             .where(near <= distance).select("id", "item_id", near.alias("distance")).distinct())
+             .join(block_keys(index.select("item_key", "item_mark"), "item_mark", FLIPS), "key")
+             .where(near <= distance).select("id", "item_key", near.alias("distance")).distinct())
     count = lambda array, x: F.size(F.filter(array, lambda y: y == x))
     shared = F.aggregate(F.array_distinct("item"), F.lit(0), lambda n, x: n + F.least(count("window", x), count("item", x)))
-    judged = (pairs.join(windows, "id").join(asked, "item_id").withColumn("shared", shared)
+    judged = (pairs.join(windows, "id").join(asked, "item_key").withColumn("shared", shared)
               .withColumn("similarity", F.col("shared") / (F.size("window") + F.size("item") - F.col("shared")))
               .where(F.col("similarity") >= similarity))
     best = F.max_by(F.struct("start", "similarity", "distance"), F.struct("similarity", -F.col("start")))

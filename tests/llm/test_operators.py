@@ -93,6 +93,13 @@ def test_leaks_with_one_changed_word_are_found(spark):
     assert all(r.similarity >= 0.8 and r.distance > 15 for r in got)
 
 
+def test_leaks_of_different_texts_under_one_item_id(spark):
+    texts = [prose(i, 40) for i in range(20, 24)]
+    got = leaks.find_leaks(spark.createDataFrame(list(enumerate(texts)), DOCS),
+                           spark.createDataFrame([(1, t) for t in texts], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.similarity, r.distance) for r in got} == {(i, 1, 1.0, 0) for i in range(4)}
+
+
 def test_url_rules_by_cascade(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("b.net", "", "block"), ("org", "/x", "block")]
     pages = [f"http://{h}{p}" for h in ("org", "a.example.org", "Example.ORG", "xorg", "b.net", "c.b.net", "o.org:80")
