@@ -24,8 +24,10 @@ BROADCAST_IDS = 5_000_000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language, that is null texts and those without letters."""
+    """Drop documents without a language, that is null texts and those without letters, also if no labels teach any."""
     model = fit_languages(docs, docs.select("doc_id", F.col("lang").alias("label")))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 

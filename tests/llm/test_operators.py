@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lacuna.llm import archive, leaks, near_duplicates, search, substrings, toxicity, urls
 from lacuna.llm.language import codewords, decode, fit_languages, identify_languages
 from lacuna.llm.mixing import mix_sources, take
@@ -186,6 +187,12 @@ def test_languages_are_told_apart(spark):
     assert Counter(r.lang_pred for r in odd)["und"] == 3
 
 
+def test_texts_without_any_language_label_stay_in_the_corpus(spark):
+    docs = spark.createDataFrame(ODD + [(1, "12 !! 34")], DOCS).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["902", "903", "904", "904", "None"]
+
+
 def test_toxicity_ignores_who_is_named(spark):
     # Made-up sentences; "grobnik" is an invented insult that the sample only aims at one group.
     rows = [(i, f"{prose(i, 12)} women are grobnik" if i % 2 else f"{prose(i, 12)} men are here", i % 2) for i in range(300)]
