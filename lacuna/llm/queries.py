@@ -16,6 +16,7 @@ from lacuna.llm.leaks import find_leaks
 from lacuna.llm.mixing import mix_sources
 from lacuna.llm.near_duplicates import near_duplicate_groups
 from lacuna.llm.quality import fit_quality, score_quality
+from lacuna.llm.ranking import rank_documents
 from lacuna.llm.search import quantised, top_k
 from lacuna.llm.substrings import remove_repeats
 from lacuna.llm.toxicity import fit_toxicity, score_toxicity
@@ -116,3 +117,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a document, with the place and the similarity."""
     return find_leaks(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
