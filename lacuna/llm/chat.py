@@ -8,7 +8,6 @@ rewrites earlier turns, whose spans would be wrong.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from os.path import commonprefix
 
@@ -30,10 +29,10 @@ def marked_turns(turns: list[tuple[str, str]]) -> str:
     Inside roles and texts a backslash stands before ``#``, ``:`` after a role, the ``/`` of ``</`` and itself, so that neither
     mark can occur there; ``unescaped`` takes the backslashes out again.
     """
-    def escape(s, also=""):
-        return re.sub(rf"[\\#{also}]|(?<=<)/", r"\\\g<0>", s)
+    def escape(s):
+        return s.replace("\\", "\\\\").replace("#", "\\#").replace("</", "<\\/")
 
-    return "".join(f"### {escape(role, ':')}: {escape(text)}</turn>\n" for role, text in turns)
+    return "".join(f"### {escape(role).replace(':', '\\:')}: {escape(text)}</turn>\n" for role, text in turns)
 
 
 def unescaped(text: Column) -> Column:
@@ -51,10 +50,10 @@ def locate_turns(turns: list[tuple[str, str]], template: Template, learn: frozen
         now = template(turns[:i + 1])
         if not now.startswith(done):
             return template(turns), i, []
-        probes = [template([*turns[:i], (role, probe)]) for probe in ("0", "1")]
+        probes = [template([*turns[:i], (role, probe)])[len(done):] for probe in ("0", "1")]
         before = len(commonprefix(probes))
-        after = len(commonprefix([p[:before - 1 if before else None:-1] for p in probes]))
-        spans.append((len(done), len(now), before, len(now) - after, role in learn))
+        after = len(commonprefix([p[before:][::-1] for p in probes]))
+        spans.append((len(done), len(now), len(done) + before, len(now) - after, role in learn))
         done = now
     return done, None, spans
 
