@@ -135,6 +135,23 @@ def test_top_k_matches_brute_force(spark):
     assert search.top_k(v.limit(0), v.limit(0)).count() == 0
 
 
+def test_repeated_rows_count_once_and_far_blocks_stay_closed(spark):
+    rng = np.random.default_rng(6)
+    centres = np.eye(12) * 4
+    x = np.repeat(centres, 40, axis=0) + rng.normal(size=(480, 12)) / 50
+    rows = [(i, [float(v) for v in r]) for i, r in enumerate(x)]
+    v = search.quantised(spark.createDataFrame(rows + rows[:5] * 4, "vec_id long, embedding array<double>"))
+    got = [tuple(r) for r in search.top_k(v, v.where("vec_id % 50 = 0"), 5).orderBy("query_id", "rank").collect()]
+    q = np.floor(x * 256).astype(int)
+    assert got == [(i, n + 1, int(j), int(q[i] @ q[j])) for i in range(0, 480, 50)
+                   for n, j in enumerate([j for j in np.lexsort((np.arange(480), -(q @ q[i]))) if j != i][:5])]
+    # With the k-th score known, a query opens the blocks of its own cluster alone.
+    low, high = (np.stack([f(q[i:i + 40], axis=0) for i in range(0, 480, 40)]) for f in (np.min, np.max))
+    least = np.array([np.sort(q @ r)[-6] for r in q], float)
+    wanted = search.blocks_to_open(q, low, high, least, 0, None)
+    assert (wanted == (np.arange(480)[:, None] // 40 == np.arange(12))).all()
+
+
 def test_mix_comes_near_its_targets_and_repeats(spark):
     rows = [(i, prose(i, 5 + i % 40), None if i % 7 == 0 else f"s{min(i % 7, 3)}") for i in range(3000)] + [(None, None, "s1")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
