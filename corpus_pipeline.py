@@ -3,7 +3,7 @@
 Every stage takes the session, the documents its predecessor kept and the folder
 of the other tables. ``run`` writes each stage's result below the shared
 checkpoint folder and reads it back, so that a lost executor costs one stage's
-reread. Rows with a null doc_id pass the stages that compare documents.
+reread. Where rows repeat a doc_id, each different text is a document of its own.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ from lacuna.llm.near_duplicates import near_duplicate_groups
 from lacuna.llm.queries import ranked_weights, table
 from lacuna.llm.substrings import remove_repeats
 
-#: So many ids of copies (about 80 MB) go to every task, which spares the texts a shuffle; more meet them in one.
-BROADCAST_IDS = 5_000_000
+
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``doc_id`` that tells different texts under one id apart; rows without an id come last."""
+    return docs.withColumn("doc_id", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,14 +34,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest doc_id; rows that repeat an id count once."""
-    groups = written(near_duplicate_groups(docs).where("doc_id is not null").groupBy("doc_id").agg(
-        F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copy"), F.count(F.lit(1)).alias("n")), "groups")
-    copies = groups.where("copy").select("doc_id")
-    kept = docs.join(F.broadcast(copies) if copies.count() <= BROADCAST_IDS else copies, "doc_id", "left_anti")
-    if not groups.where("n > 1").isEmpty():
-        kept = kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
-    return kept.select(docs.columns)
+    """Of each group of near copies, keep the document with the smallest doc_id; equal rows count once."""
+    keyed = with_keys(docs)
+    first = near_duplicate_groups(keyed).where("doc_id = component_id").select("doc_id").distinct()
+    # The number of documents kept follows the corpus, so texts and ids always meet in a sorted join.
+    kept = keyed.join(first.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.withColumn("doc_id", F.col("doc_id.doc_id")).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,8 +51,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = written(find_leaks(docs, table(spark, folder, "benchmark")).select("doc_id").distinct(), "leaked")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_keys(docs)
+    leaks = written(find_leaks(keyed, table(spark, folder, "benchmark")).select("doc_id").distinct(), "leaked")
+    return keyed.join(leaks, "doc_id", "left_anti").withColumn("doc_id", F.col("doc_id.doc_id")).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -23,6 +23,9 @@ UNDETERMINED = "und"
 #: Letters stay, everything else in ASCII becomes a space.
 LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
+#: Texts whose n-grams are held as a dense matrix at a time while fitting.
+BLOCK_ROWS = 512
+
 
 @dataclass
 class LanguageModel:
@@ -84,7 +87,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(shares, pa.binary())], ["label", "weight", "ids", "shares"])
 
 
-def fit_languages(docs: DataFrame, labels: DataFrame, per_language: int = 500, steps: int = 150) -> LanguageModel:
+def fit_languages(docs: DataFrame, labels: DataFrame, per_language: int = 800, steps: int = 150) -> LanguageModel:
     """Fit one logistic classifier per codeword bit.
 
     ``docs`` has (doc_id, text), ``labels`` (doc_id, label). At most about
@@ -98,24 +101,39 @@ def fit_languages(docs: DataFrame, labels: DataFrame, per_language: int = 500, s
     if not languages:
         return LanguageModel([], np.zeros((0, 1)), np.zeros((size, 1), np.float32), np.zeros(1))
     rows.sort(key=lambda r: (r.label, bytes(r.ids), bytes(r.shares)))  # sums don't depend on the order of arrival
-    x = np.zeros((len(rows), size), np.float32)
-    for i, r in enumerate(rows):
-        x[i, np.frombuffer(r.ids, np.int32)] = np.frombuffer(r.shares, np.float32)
     code = codewords(len(languages))
     place = np.array([languages.index(r.label) for r in rows])
     y = code[place]
     balance = (1 / np.bincount(place, minlength=len(languages)))[place][:, None].astype(np.float32)
     balance /= balance.sum()
-    scale = 1 / np.sqrt(np.einsum("ij,ij->j", x, x) / len(x) + 1e-7)
-    x *= scale
+    # Profiles stay sparse; a step fills one block of rows after the other into the same matrix.
+    column = [np.frombuffer(r.ids, np.int32) for r in rows]
+    share = [np.frombuffer(r.shares, np.float32) for r in rows]
+    power = np.zeros(size)
+    for c, s in zip(column, share):
+        power[c] += s * s
+    scale = (1 / np.sqrt(power / len(rows) + 1e-7)).astype(np.float32)
+    blocks = []
+    for lo in range(0, len(rows), BLOCK_ROWS):
+        part = slice(lo, lo + BLOCK_ROWS)
+        blocks.append((part, np.concatenate([i * size + c for i, c in enumerate(column[part])]),
+                       np.concatenate([s * scale[c] for c, s in zip(column[part], share[part])])))
+    del rows, column, share
+    x = np.zeros((BLOCK_ROWS, size), np.float32)
     w, b = np.zeros((size, code.shape[1]), np.float32), np.zeros(code.shape[1])
     m, v = np.zeros_like(w), np.zeros_like(w)
     for t in range(1, steps + 1):
-        pull = (-y * balance / (1 + np.exp(np.clip(y * (x @ w + b), -40, 40)))).astype(np.float32)
-        g = x.T @ pull + 1e-5 * w
+        g, pulled = 1e-5 * w, np.zeros_like(b)
+        for part, at, values in blocks:
+            x.flat[at] = values
+            own = x[:len(y[part])]
+            pull = (-y[part] * balance[part] / (1 + np.exp(np.clip(y[part] * (own @ w + b), -40, 40)))).astype(np.float32)
+            g += own.T @ pull
+            pulled += pull.sum(0)
+            x.flat[at] = 0
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         w -= (0.02 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.99 ** t)) + 1e-8)).astype(np.float32)
-        b -= 0.5 * pull.sum(0)
+        b -= 0.5 * pulled
     return LanguageModel(languages, code, w * scale[:, None], b)
 
 

@@ -1,13 +1,15 @@
 """Benchmark items that leaked into a corpus, by SimHash of item-sized windows.
 
-All of it is DataFrame work. Windows are laid where a document shares a shingle
-with some item, as no other window can be similar to one. Their fingerprints look
+All of it is DataFrame work. Windows are laid where a document shares enough shingles
+with some item, as no other window can be similar to it. Their fingerprints look
 up the items through an index of blocks, which finds every item within the
 distance, and the weighted similarity of the shingles themselves decides.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +22,8 @@ WIDTH = BITS // BLOCKS
 #: Bits that may differ in an indexed block: some 10,000 index rows per item, and every item within 19 bits is found.
 FLIPS = 4
 REACH = BLOCKS * (FLIPS + 1) - 1
-#: Item shingles that every task may get; more of them meet the corpus in a shuffle.
-BROADCAST_SHINGLES = 1_000_000
+#: Item shingles that every task gets at a time; more of them take further passes over the corpus.
+PASS_SHINGLES = 1_000_000
 
 
 def shingle_hashes(text: str, shingle: int) -> Column:
@@ -55,32 +57,52 @@ def block_keys(rows: DataFrame, mark: str, flips: int) -> DataFrame:
             .withColumn("mask", F.explode(masks)).withColumn("key", F.col("block").bitwiseXOR(F.col("mask"))).drop("block", "mask"))
 
 
+def window_starts(similarity: float) -> Column:
+    """Where to lay windows for one item in one text, from ``at``, the sorted places of their common shingles.
+
+    A window of the item's ``length`` that is similar enough holds at least ``2s / (1 + s) * length`` of them, and moving
+    its start on to the first of them loses none. So windows start there, but early enough to be
+    full, and at the end of a text also where only its rest can be similar.
+    """
+    s, length, size = similarity, F.col("length"), F.col("size")
+    need = F.ceil(2 * s / (1 + s) * length - 1e-9).cast("int")
+    full = lambda x, i: (size >= length) & (F.get("at", i + need - 1) < x + length)
+    rest = lambda x, i: (x > size - length) & ((F.size("at") - i) * (1 + s) >= s * (size - x + length) - 1e-9)
+    return F.array_distinct(F.array_compact(F.concat(
+        F.transform("at", lambda x, i: F.when(full(x, i), F.least(x, size - length))),
+        F.transform("at", lambda x, i: F.when(rest(x, i), x)))))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity: float = 0.8, distance: int = REACH) -> DataFrame:
     """(doc_id, item_id, start, similarity, distance) for every item found in a document, at its best place.
 
     ``docs`` has (doc_id, text), ``items`` (item_id, text). ``start`` counts words
     from 0. Similarity is the sum of the smaller over the sum of the larger counts
-    of each shingle in the window and the item. A fingerprint at most 19 bits away
+    of each shingle in the window and the item. The best place is a full window if there is one; leaks cut off
+    by the end of a text have shorter ones. A fingerprint at most 19 bits away
     has a block with four differing bits at most, so ``distance`` may not exceed 19.
     Items and texts that are null or shorter than a shingle match nothing, and rows
     with a null id are left out. Repeated items are reported under each id, and
-    different texts under one id are each looked for.
+    different texts under one id are each looked for and looked at. Further columns are ignored.
     """
     if distance > REACH:
         raise ValueError(f"distance can be {REACH} at most")
     asked = written(items.where("item_id is not null").select("item_id", shingle_hashes("text", shingle).alias("item"))
                     .where(F.size("item") > 0).distinct().withColumn("item_key", F.xxhash64("item_id", "item")), "items")
-    parts = written(asked.select(F.posexplode("item").alias("offset", "h"), F.size("item").alias("length")).distinct(),
-                    "item-shingles")
-    small = F.broadcast if parts.count() <= BROADCAST_SHINGLES else lambda df: df
-    hashed = docs.where("doc_id is not null").select("doc_id", shingle_hashes("text", shingle).alias("all"))
-    places = written(hashed.select("doc_id", F.posexplode("all").alias("at", "h")).join(small(parts), "h")
-                     .select("doc_id", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "length")
-                     .distinct().groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("places")), "places")
-    windows = (docs.join(places, "doc_id").select("doc_id", shingle_hashes("text", shingle).alias("all"), "places")
+    parts = written(asked.select("item_key", F.size("item").alias("length"), F.explode("item").alias("h")).distinct(), "item-shingles")
+    docs = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    keys, hashed = ["doc_id", "text_key"], shingle_hashes("text", shingle).alias("all")
+    spread = docs.select(*keys, hashed).select(*keys, F.size("all").alias("size"), F.posexplode("all").alias("place", "h"))
+    passes = max(1, -(-parts.count() // PASS_SHINGLES))
+    met = reduce(DataFrame.union, [spread.join(F.broadcast(parts.where(F.pmod(F.xxhash64("h"), F.lit(passes)) == i)), "h")
+                                   for i in range(passes)])
+    places = (met.groupBy(*keys, "size", "item_key", "length").agg(F.sort_array(F.collect_set("place")).alias("at"))
+              .select(*keys, "length", F.explode(window_starts(similarity)).alias("start")))
+    places = written(places.groupBy(*keys).agg(F.collect_set(F.struct("start", "length")).alias("places")), "places")
+    windows = (docs.join(places, keys).select("doc_id", hashed, F.col("places"))
                .select("doc_id", "all", F.explode("places").alias("p"))
                .select("doc_id", F.col("p.start").alias("start"), F.slice("all", F.col("p.start") + 1, F.col("p.length")).alias("window"))
-               .where(F.size("window") > 0).distinct())
+               .distinct())
     windows = written(windows.withColumn("id", F.xxhash64("doc_id", "start", "window")), "windows")
     marked = simhash_of(windows, ["id"], "window")
     index = simhash_of(asked, ["item_key"], "item").withColumnRenamed("mark", "item_mark")
@@ -93,5 +115,5 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity:
     judged = (pairs.join(windows, "id").join(asked, "item_key").withColumn("shared", shared)
               .withColumn("similarity", F.col("shared") / (F.size("window") + F.size("item") - F.col("shared")))
               .where(F.col("similarity") >= similarity))
-    best = F.max_by(F.struct("start", "similarity", "distance"), F.struct("similarity", -F.col("start")))
+    best = F.max_by(F.struct("start", "similarity", "distance"), F.struct(F.size("window"), "similarity", -F.col("start")))
     return judged.groupBy("doc_id", "item_id").agg(best.alias("b")).select("doc_id", "item_id", "b.*")

@@ -94,6 +94,46 @@ def test_leaks_with_one_changed_word_are_found(spark):
     assert all(r.similarity >= 0.8 and r.distance > 15 for r in got)
 
 
+@pytest.mark.parametrize("passes", [1, 3])
+def test_leaks_equal_a_scan_of_all_windows(spark, monkeypatch, passes):
+    monkeypatch.setattr(leaks, "PASS_SHINGLES", 1_000_000 if passes == 1 else 400)
+    rng = np.random.default_rng(8)
+    vocabulary = [f"w{i}" for i in range(400)]
+    text = lambda n: [str(w) for w in rng.choice(vocabulary, n)]
+    items = [(i, text(int(rng.integers(30, 110)))) for i in range(12)]
+    docs = []
+    for i in range(240):
+        # Made-up leaks: an item with words changed, put in or taken out, between other words, at times cut off.
+        own = list(items[i % 12][1])
+        for at in rng.integers(0, len(own), rng.integers(0, 4)):
+            at = int(min(at, len(own) - 1))
+            own[at:at + 1] = [[], ["new"], [own[at], *text(6)]][rng.integers(3)]
+        docs.append((i, text(int(rng.integers(0, 30))) + own[:len(own) - 12 * (i % 5 == 0)] + text(int(rng.integers(0, 30)) * (i % 5 != 0))))
+    ends = list(items[0][1])
+    ends[0:3], ends[-3:] = ["x"] * 3, ["y"] * 3
+    docs.append((240, text(20) + ends[:len(ends) // 2] + text(6) + ends[len(ends) // 2:] + text(20)))
+    shingles = lambda w: [tuple(w[i:i + 5]) for i in range(len(w) - 4)]
+    want = {}
+    for doc, words in docs:
+        every = shingles(words)
+        for item, asked in items:
+            own = Counter(shingles(asked))
+            size = own.total()
+            for start in range(max(1, len(every) - size + 1)):
+                window = Counter(every[start:start + size])
+                alike = (own & window).total() / max(1, (own | window).total())
+                if alike >= 0.8 and len(every) >= size:
+                    want[doc, item] = max(alike, want.get((doc, item), 0))
+    rows = spark.createDataFrame([(d, " ".join(w), 1, 2) for d, w in docs], "doc_id long, text string, places int, size int")
+    got = {(r.doc_id, r.item_id): r.similarity for r in leaks.find_leaks(
+        rows, spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")).collect()}
+    assert len(want) > 80 and set(want) <= set(got)
+    # The best window's fingerprint can lie out of reach while that of the next best does not.
+    assert all(got[k] < v + 1e-9 for k, v in want.items()) and sum(got[k] > v - 1e-9 for k, v in want.items()) > 0.95 * len(want)
+    # Beyond full windows, only leaks that the end of a text cuts off are found.
+    assert all(k[0] % 5 == 0 for k in set(got) - set(want))
+
+
 def test_leaks_of_different_texts_under_one_item_id(spark):
     texts = [prose(i, 40) for i in range(20, 24)]
     got = leaks.find_leaks(spark.createDataFrame(list(enumerate(texts)), DOCS),
@@ -162,6 +202,11 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     total = sum(len((t or "").split()) for _, t, _ in rows)
     assert sum(r.t for r in got) == pytest.approx(total) and all(r.t <= 3 * r.s + 1e-6 for r in got)
     assert all(abs(r.taken - r.t) < 0.12 * r.t for r in got) and {r.source: r.t / r.s for r in got}["s1"] == pytest.approx(3)
+    small = spark.createDataFrame([(i, "word " * int(1.15 ** (i % 50)), f"s{i // 50}", 1.0, 2) for i in range(1000)],
+                                  "doc_id long, text string, source string, rate double, stratum int")
+    level = mix_sources(small, small.select("source", F.lit(1.0).alias("weight")).distinct().replace({"s0": "none"}))
+    near = level.groupBy("source").agg(F.try_divide(F.sum(F.col("size") * F.col("copies")), F.max("target")).alias("share")).collect()
+    assert all(r.share is None or abs(r.share - 1) < 0.2 for r in near) and take(level).columns == small.columns
     assert take(mixed).exceptAll(take(mix_sources(docs.repartition(7), weights))).count() == 0
     assert mix_sources(docs.limit(0), weights).count() == 0
 
@@ -227,3 +272,41 @@ def test_quality_finds_junk_passages(spark):
     scored = score_quality(docs, fit_quality(docs, labels.where("doc_id % 5 != 0"))).join(labels, "doc_id").where("doc_id % 5 = 0")
     assert scored.where((F.col("quality_score") >= 0.5) != (F.col("label") == 1)).count() == 0
     assert score_quality(spark.createDataFrame(ODD, DOCS), fit_quality(docs, labels)).where("quality_score between 0 and 1").count() == len(ODD)
+
+
+def test_one_of_each_group_of_near_copies_stays(spark):
+    text = prose(1, 300)
+    rows = [(3, text, "a"), (5, text, "b"), (5, prose(2, 300), "c"), (5, prose(2, 300), "c"), (None, prose(3, 300), "d"),
+            (None, text, "e"), (9, None, "f"), (8, "", "g")]
+    docs = spark.createDataFrame(rows, DOCS + ", fingerprint string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.fingerprint) for r in kept.collect()) == [(0, "d"), (3, "a"), (5, "c"), (8, "g")]
+
+
+def test_passages_are_cut_and_leaks_dropped(spark, tmp_path):
+    shared, item = prose(4, 40), prose(5, 40)
+    rows = [(1, f"{prose(6, 20)} {shared}", 9), (2, f"{shared} {prose(7, 20)}", 9), (3, shared, 9), (4, "two  spaces", 9), (5, None, 9)]
+    got = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, DOCS + ", n_chars long"), "").collect()}
+    assert set(got) == {1, 2, 4, 5} and got[2].text == prose(7, 20) and got[2].n_chars == len(got[2].text)
+    assert (got[1].text, got[4].text) == (rows[0][1], "two  spaces")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, f"{prose(8, 9)} {item}"), (1, prose(9, 50)), (2, prose(10, 50)), (None, "no number"), (3, None)]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, DOCS), str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted((d or 0, t or "") for d, t in rows[1:])
+
+
+def test_the_whole_pipeline_mixes_what_the_stages_keep(spark, tmp_path):
+    # Made-up corpus: two languages, copies, one leaked item, texts without letters.
+    item = prose(5, 60)
+    rows = [(i, prose(100 + i, 60) if i % 2 else prose(100 + i, 60, "le et une rivière pierre lumière marche vert tour champ"),
+             "en" if i % 2 else "fr", f"s{i % 2}", 1) for i in range(120)]
+    rows += [(200, rows[1][1], "en", "s1", 1), (201, f"{prose(8, 9)} {item}", "en", "s1", 1), (202, "12 34", None, "s1", 1), (203, None, None, None, 1)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    mixed = corpus_pipeline.run(spark, str(tmp_path))
+    ids = {r.doc_id for r in mixed.select("doc_id").distinct().collect()}
+    assert mixed.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+    assert len(ids) > 80 and not ids & {200, 201, 202, 203}
+    assert corpus_pipeline.mix_to_weights(spark, mixed.limit(0), "").isEmpty()
