@@ -9,6 +9,9 @@ no step gathers a pool, a variable or a leaf into one task.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -226,3 +229,47 @@ def rubin_pool(estimates: DataFrame, group: list[str], dfcom: float = 1.0e7) ->
     out = out.withColumn("fmi", (F.col("_r") + F.lit(2.0) / (F.col("df") + 3)) / (F.col("_r") + 1))
     return out.select(*group, "m", "estimate", "within", "between", "total", "se", "t_value", "df",
                       "p_value", "fmi")
+
+
+def joint_test(estimates: np.ndarray, covariances: np.ndarray) -> tuple[float, float, float]:
+    """Test several coefficients together over m imputations: (r, f_value, degrees of freedom of the denominator).
+
+    Takes the m x k coefficients and m x k x k covariances. ``r`` is the average increase of
+    their variance due to the gaps. Without any, the degrees of freedom are infinite.
+    """
+    m, k = estimates.shape
+    mean, within = estimates.mean(0), covariances.mean(0)
+    spread = estimates - mean
+    between = spread.T @ spread / (m - 1)
+    r = (1 + 1 / m) * np.trace(np.linalg.solve(within, between)) / k
+    f = mean @ np.linalg.solve(within, mean) / (k * (1 + r))
+    t = k * (m - 1)
+    if r <= 0:
+        return 0.0, float(f), math.inf
+    df = 4 + (t - 4) * (1 + (1 - 2 / t) / r) ** 2 if t > 4 else t * (1 + 1 / k) * (1 + 1 / r) ** 2 / 2
+    return float(r), float(f), float(df)
+
+
+def rank_joint_tests(fits: DataFrame, variables: dict[str, list[str]]) -> DataFrame:
+    """(variable, n_terms, r, f_value, p_value, rank): how surely each variable's terms, taken together, are not zero.
+
+    ``fits`` has one row per imputation with ``terms``, ``estimate`` and ``cov``; ``variables`` names the terms of each
+    variable. A variable without terms, or with one that some fit left out, has no test and ranks last.
+    """
+    from lacuna.functions.distributions import f_upper_p
+
+    # One row per imputation, its size given by the number of terms.
+    held = fits.select("terms", "estimate", "cov").collect()
+    rows = []
+    for variable, terms in variables.items():
+        places = [[r.terms.index(t) if t in r.terms else None for t in terms] for r in held]
+        usable = terms and all(i is not None and r.estimate[i] is not None for r, at in zip(held, places) for i in at)
+        if not usable:
+            rows.append((variable, len(terms), None, None, None))
+            continue
+        r, f, df = joint_test(np.array([[r.estimate[i] for i in at] for r, at in zip(held, places)]),
+                              np.array([[[r["cov"][i][j] for j in at] for i in at] for r, at in zip(held, places)]))
+        rows.append((variable, len(terms), r, f, f_upper_p(f, len(terms), min(df, 1e9))))
+    rows.sort(key=lambda r: (r[4] is None, r[4] or 0.0, -(r[3] or 0.0), r[0]))
+    return fits.sparkSession.createDataFrame([(*r, i) for i, r in enumerate(rows, 1)],
+                                             "variable string, n_terms int, r double, f_value double, p_value double, rank int")
