@@ -1,4 +1,4 @@
-"""Multiple imputation: predictor choice, random starts, forest donor draws and simple imputers.
+"""Multiple imputation: predictor choice, random starts, simple imputers and pooling.
 
 Every random choice is a hash of ``(seed, chain, variable, line key)`` rather
 than ``rand()``, so a draw does not depend on how rows are partitioned and a
@@ -131,61 +131,6 @@ def mean_fill(df: DataFrame, measures: list[str]) -> DataFrame:
                        else F.col(c) for c in df.columns])
 
 
-def forest_donors(spark, train: DataFrame, apply_to: DataFrame, keys: list[str], features: list[str],
-                  target: str, imp: int, seed: int, classify: bool = False, num_trees: int = 10,
-                  max_depth: int = 20, min_leaf: int = 5, draw_tag: str = "") -> DataFrame:
-    """Fill ``target`` on ``apply_to`` by random-forest donor draws; returns ``(*keys, target)``.
-
-    A forest is grown on ``train`` (rows with the target observed). Every
-    observed row is placed in one leaf per tree; a missing row draws uniformly
-    from the pooled observed rows that share any of its leaves, so the value
-    is always an observed one. The pooled draw first picks a tree with
-    probability proportional to its leaf's size and then a rank in that leaf.
-    """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
-    assembler = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="error")
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = train.repartition(parts, *keys).sortWithinPartitions(*keys)
-    if classify:
-        from pyspark.ml.classification import RandomForestClassifier
-
-        est = RandomForestClassifier(featureSubsetStrategy="sqrt", minInstancesPerNode=1)
-        label = "_label"
-        levels = sorted(r[0] for r in train.select(target).distinct().collect())
-        level_arr = F.array(*[F.lit(v) for v in levels])
-        ordered = ordered.withColumn(label, (F.array_position(level_arr, F.col(target)) - 1).cast("double"))
-    else:
-        from pyspark.ml.regression import RandomForestRegressor
-
-        est = RandomForestRegressor(featureSubsetStrategy="onethird", minInstancesPerNode=min_leaf)
-        label = target
-    est = est.setNumTrees(num_trees).setMaxDepth(max_depth).setSeed(seed + imp).setLabelCol(label) \
-        .setFeaturesCol("_features").setLeafCol("_leaves")
-    model = est.fit(assembler.transform(ordered))
-
-    def leaves(frame: DataFrame, carry: list[str]) -> DataFrame:
-        placed = model.transform(assembler.transform(frame))
-        return placed.select(*keys, *carry, F.posexplode(vector_to_array("_leaves")).alias("tree", "leaf"))
-
-    donor_leaves = leaves(train, [target]).checkpoint()
-    donors = number_pools(donor_leaves, ["tree", "leaf"], keys, "rank")
-    sizes = donors.select("tree", "leaf", "pool_size").distinct()
-    want = leaves(apply_to, []).join(sizes, ["tree", "leaf"])
-    line = Window.partitionBy(*keys).orderBy("tree")
-    before = F.coalesce(F.sum("pool_size").over(line.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    total = F.sum("pool_size").over(Window.partitionBy(*keys))
-    want = (want.withColumn("_before", before).withColumn("_total", total)
-            .withColumn("_u", F.pmod(draw_hash(F.lit(seed), F.lit(imp), F.lit(draw_tag or target), *keys),
-                                     F.col("_total")))
-            .where((F.col("_u") >= F.col("_before")) & (F.col("_u") < F.col("_before") + F.col("pool_size")))
-            .withColumn("rank", F.col("_u") - F.col("_before"))
-            .select(*keys, "tree", "leaf", "rank"))
-    return want.join(donors.select("tree", "leaf", "rank", target), ["tree", "leaf", "rank"]) \
-        .select(*keys, target)
-
-
 def smallest_distinct(df: DataFrame, variables: list[str], m: int) -> DataFrame:
     """``(variable, k, value)``: the ``m`` smallest distinct observed values of each variable, k = 1..
 

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lacuna.operators import impute as ops
+from lacuna.operators.chained import GAP, VALUE, Equations, chain_forests
 from lacuna.operators.regress import factor_levels
 from lacuna.plans.common import key_and, survey
-from lacuna.roles import WAVE, Roles
+from lacuna.roles import WAVE, Roles, load_roles
 from lacuna.session import fresh_dir, work_dir
 from lacuna.sources.sheets import read_table
 
@@ -29,8 +30,6 @@ PLANT = "plant_assets"
 
 
 def roles_frame(spark: SparkSession, folder: str) -> list[str]:
-    from lacuna.roles import load_roles
-
     return load_roles(spark, folder).frame_columns
 
 
@@ -200,21 +199,51 @@ def _plant_lines(spark, folder):
     return cur.withColumn("_wave_2023", (F.col(WAVE) == "2023").cast("double"))
 
 
+def _leaf_draws(lines: DataFrame, targets: list[str], categoricals: list[str], predictors: list[str], trees: int,
+                m: int, seed: int) -> DataFrame:
+    """(imp, keys, variable, level, number) for each gap of ``targets``: an answer from a line that shares a leaf with it.
+
+    ``predictors`` are complete. Targets nobody answered have no rows.
+    """
+    path = fresh_dir(lines.sparkSession, "lines")
+    lines.write.parquet(path)
+    lines = lines.sparkSession.read.parquet(path)
+    answered = lines.agg(*[F.count(t).alias(t) for t in targets]).first()
+    targets = [t for t in targets if answered[t]]
+    categoricals = [t for t in categoricals if t in targets]
+    levels = factor_levels(lines, categoricals) if categoricals else {}
+    start = ops.level_codes(lines, categoricals, levels).select(
+        F.explode(F.sequence(F.lit(1), F.lit(m))).alias("imp"), *KEYS, *[F.col(p).cast("double").alias(VALUE + p) for p in predictors],
+        *[F.coalesce(F.col(t).cast("double"), F.lit(0.0)).alias(VALUE + t) for t in targets], *[F.col(t).isNull().alias(GAP + t) for t in targets])
+    drawn, _ = chain_forests(start, KEYS, Equations({t: predictors for t in targets}, frozenset(categoricals)), 1, seed, trees=trees)
+
+    def cell(t):
+        level = F.get(F.array(*map(F.lit, levels[t])), F.col(VALUE + t).cast("int") - 1) if t in categoricals else F.lit(None)
+        return F.struct(F.lit(t).alias("variable"), F.col(GAP + t).alias("gap"), level.cast("string").alias("level"),
+                        (F.lit(None) if t in categoricals else F.col(VALUE + t)).cast("double").alias("number"))
+
+    return (drawn.select("imp", *KEYS, F.explode(F.array(*map(cell, targets))).alias("c")).where("c.gap")
+            .select("imp", *KEYS, "c.variable", "c.level", "c.number"))
+
+
 def forest_impute(spark: SparkSession, folder: str, m: int = M, seed: int = SEED,
                   num_trees: int = 10) -> DataFrame:
     """Gaps in plant assets filled ``m`` times by forest donor draws from size, staffing and wave."""
-    work_dir(spark)
-    lines = _plant_lines(spark, folder)
-    features = SIZE_STAFFING + ["_wave_2023"]
-    # Every chain reads these lines several times (fit, leaves, draws): cut the lineage once.
-    complete_x = lines.dropna(subset=SIZE_STAFFING).checkpoint()
-    train = complete_x.where(F.col(PLANT).isNotNull())
-    gaps = complete_x.where(F.col(PLANT).isNull())
-    out = []
-    for imp in range(1, m + 1):
-        drawn = ops.forest_donors(spark, train, gaps, KEYS, features, PLANT, imp, seed, num_trees=num_trees)
-        out.append(drawn.select(F.lit(imp).cast("int").alias("imp"), *KEYS, PLANT))
-    return reduce(DataFrame.unionByName, out)
+    lines = _plant_lines(spark, folder).dropna(subset=SIZE_STAFFING)
+    drawn = _leaf_draws(lines, [PLANT], [], [*SIZE_STAFFING, "_wave_2023"], num_trees, m, seed)
+    return drawn.select("imp", *KEYS, F.col("number").alias(PLANT))
+
+
+def tree_impute(spark: SparkSession, folder: str, m: int = M, seed: int = SEED) -> DataFrame:
+    """Every incomplete variable filled from one tree per imputation: a gap takes an answer from its own leaf.
+
+    Quicker to explain than a forest: the lines that share a leaf are alike in a few named ways.
+    """
+    roles = load_roles(spark, folder)
+    targets = [r.variable for r in roles.rows if r.declared_incomplete]
+    _, cur = survey(spark, folder, key_and(SIZE_STAFFING, targets))
+    lines = cur.dropna(subset=SIZE_STAFFING).withColumn("_wave_2023", (F.col(WAVE) == "2023").cast("double"))
+    return _leaf_draws(lines, targets, roles.categoricals, [*SIZE_STAFFING, "_wave_2023"], 1, m, seed)
 
 
 def regression_impute(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,8 +314,6 @@ def pool_reduced_fits(roles: Roles, completed: DataFrame, cur: DataFrame, dfcom:
 
 
 def roles_response(spark: SparkSession, folder: str) -> str:
-    from lacuna.roles import load_roles
-
     return load_roles(spark, folder).response
 
 
@@ -327,11 +354,10 @@ def lasso_impute(spark: SparkSession, folder: str, reg: float = 0.01) -> DataFra
     measures = roles.frame_measures
     cats = roles.categoricals_with_wave
     targets = [t for t in ops.incomplete_variables(cur, measures)]
-    filled = ops.mean_fill(cur, measures)
+    means = cur.agg(*[F.avg(m).alias(m) for m in measures]).first()
     terms = rops.design_terms(cats, [], factor_levels(cur, cats))
-    dummies = filled.select(*KEYS, *[F.col(m).alias(f"_f_{m}") for m in measures],
-                            *[F.expr(sql).alias(f"_d{i}") for i, (_, _, sql) in enumerate(terms)])
-    base = cur.select(*KEYS, *measures).join(dummies, KEYS)
+    base = cur.select(*KEYS, *measures, *[F.coalesce(m, F.lit(means[m]).cast("double")).alias(f"_f_{m}") for m in measures],
+                      *[F.expr(sql).alias(f"_d{i}") for i, (_, _, sql) in enumerate(terms)])
     out = base
     spread = cur.agg(*[F.stddev_samp(t).alias(t) for t in targets]).first().asDict() if targets else {}
     for t in targets:

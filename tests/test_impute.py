@@ -61,6 +61,8 @@ def test_forest_impute_draws_observed_donors(spark, small):
     assert len(got) == 2 * len(gaps)
     assert not got.duplicated(["imp", "facility_id", "wave"]).any()
     assert got.plant_assets.isin(set(lines.plant_assets.dropna())).all()
+    beds = got.merge(lines[["facility_id", "wave", "beds"]], on=["facility_id", "wave"])
+    assert beds.plant_assets.corr(beds.beds) > 0.5
     again = impute.forest_impute(spark, small, m=2).toPandas()
     key = ["imp", "facility_id", "wave"]
     pd.testing.assert_frame_equal(got.sort_values(key).reset_index(drop=True),
@@ -146,6 +148,20 @@ def test_logistic_impute_matches_newton_fit(spark, small):
     assert np.all(np.abs(prob[differ] - 0.5) <= 0.01)
 
 
+def test_tree_impute_draws_answers_from_the_leaf(spark, small):
+    drawn = impute.tree_impute(spark, small, m=2)
+    got = drawn.toPandas()
+    lines = survey(spark, small)[1].toPandas()
+    lines = lines.dropna(subset=impute.SIZE_STAFFING)
+    assert not got.duplicated(["imp", "facility_id", "wave", "variable"]).any() and got.variable.nunique() > 10
+    for variable, part in got.groupby("variable"):
+        assert len(part) == 2 * lines[variable].isna().sum()
+        assert part.number.fillna(part.level).isin(set(lines[variable].dropna())).all()
+    beds = got[got.variable == "plant_assets"].merge(lines[["facility_id", "wave", "beds"]], on=["facility_id", "wave"])
+    assert beds.number.corr(beds.beds) > 0.5
+    assert drawn.exceptAll(impute.tree_impute(spark, small, m=2)).isEmpty()
+
+
 def test_lasso_impute_keeps_observed_and_fills_gaps(spark, small):
     got = impute.lasso_impute(spark, small).toPandas().set_index(["facility_id", "wave"]).sort_index()
     before = impute.mean_impute(spark, small).toPandas().set_index(["facility_id", "wave"]).sort_index()
@@ -154,6 +170,8 @@ def test_lasso_impute_keeps_observed_and_fills_gaps(spark, small):
     observed = raw.notna()
     assert np.allclose(got[observed].fillna(0).to_numpy(), raw[observed].fillna(0).to_numpy())
     assert got.notna().sum().sum() == before.notna().sum().sum()
+    gaps = got[raw.plant_assets.isna() & raw.beds.notna()]
+    assert gaps.plant_assets.nunique() > 0.9 * len(gaps) and gaps.plant_assets.corr(gaps.beds) > 0.5
 
 
 def test_pmm_impute_draws_nearby_observed_donors(spark, small):
@@ -165,6 +183,8 @@ def test_pmm_impute_draws_nearby_observed_donors(spark, small):
     assert len(got) == 2 * len(gaps)
     assert not got.duplicated(["imp", "facility_id", "wave"]).any()
     assert got.plant_assets.isin(set(lines.plant_assets.dropna())).all()
+    beds = got.merge(lines[["facility_id", "wave", "beds"]], on=["facility_id", "wave"])
+    assert beds.plant_assets.corr(beds.beds) > 0.5
     again = impute.pmm_impute(spark, small, m=2).toPandas()
     key = ["imp", "facility_id", "wave"]
     pd.testing.assert_frame_equal(got.sort_values(key).reset_index(drop=True),
