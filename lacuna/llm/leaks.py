@@ -19,9 +19,10 @@ from lacuna.llm.common import written
 BITS = 64
 BLOCKS = 4
 WIDTH = BITS // BLOCKS
-#: Bits that may differ in an indexed block: some 10,000 index rows per item, and every item within 19 bits is found.
-FLIPS = 4
-REACH = BLOCKS * (FLIPS + 1) - 1
+#: Bits that may be flipped in an indexed block of an item and of a window. Together they find every item within 19 bits,
+#: with some 2,800 index rows per item and 68 per window.
+ITEM_FLIPS, WINDOW_FLIPS = 3, 1
+REACH = BLOCKS * (ITEM_FLIPS + WINDOW_FLIPS + 1) - 1
 #: Item shingles that every task gets at a time; more of them take further passes over the corpus.
 PASS_SHINGLES = 1_000_000
 
@@ -107,8 +108,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity:
     marked = simhash_of(windows, ["id"], "window")
     index = simhash_of(asked, ["item_key"], "item").withColumnRenamed("mark", "item_mark")
     near = F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark")))
-    pairs = (block_keys(marked.select("id", "mark"), "mark", 0)
-             .join(block_keys(index.select("item_key", "item_mark"), "item_mark", FLIPS), "key")
+    pairs = (block_keys(marked.select("id", "mark"), "mark", WINDOW_FLIPS)
+             .join(block_keys(index.select("item_key", "item_mark"), "item_mark", ITEM_FLIPS), "key")
              .where(near <= distance).select("id", "item_key", near.alias("distance")).distinct())
     count = lambda array, x: F.size(F.filter(array, lambda y: y == x))
     shared = F.aggregate(F.array_distinct("item"), F.lit(0), lambda n, x: n + F.least(count("window", x), count("item", x)))
