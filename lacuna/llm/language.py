@@ -120,17 +120,18 @@ def fit_languages(docs: DataFrame, labels: DataFrame, per_language: int = 800, s
                        np.concatenate([s * scale[c] for c, s in zip(column[part], share[part])])))
     del rows, column, share
     x = np.zeros((BLOCK_ROWS, size), np.float32)
+    flat = x.reshape(-1)
     w, b = np.zeros((size, code.shape[1]), np.float32), np.zeros(code.shape[1])
     m, v = np.zeros_like(w), np.zeros_like(w)
     for t in range(1, steps + 1):
         g, pulled = 1e-5 * w, np.zeros_like(b)
         for part, at, values in blocks:
-            x.flat[at] = values
+            flat[at] = values
             own = x[:len(y[part])]
             pull = (-y[part] * balance[part] / (1 + np.exp(np.clip(y[part] * (own @ w + b), -40, 40)))).astype(np.float32)
             g += own.T @ pull
             pulled += pull.sum(0)
-            x.flat[at] = 0
+            flat[at] = 0
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         w -= (0.02 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.99 ** t)) + 1e-8)).astype(np.float32)
         b -= 0.5 * pulled
