@@ -71,6 +71,33 @@ def f_upper_p(f: float, d1: float, d2: float) -> float:
     return regularized_beta(d2 / (d2 + d1 * f), d2 / 2.0, d1 / 2.0)
 
 
+def chi_square_upper_p(x: float, df: float) -> float:
+    """P(X > x) for the chi-square distribution: a power series below the mean, a continued fraction above."""
+    a, x = df / 2.0, x / 2.0
+    if x <= 0:
+        return 1.0
+    front = math.exp(a * math.log(x) - x - math.lgamma(a))
+    if x < a + 1:
+        term = total = 1.0 / a
+        k = a
+        while term > total * 1e-15:
+            k += 1
+            term *= x / k
+            total += term
+        return max(0.0, 1.0 - front * total)
+    b = x + 1 - a
+    c, d = 1e300, 1 / b
+    value, step, i = d, 0.0, 0
+    while abs(step - 1) > 1e-14 and i < 1_000_000:
+        i += 1
+        b += 2
+        d = 1 / (b - i * (i - a) * d)
+        c = b - i * (i - a) / c
+        step = c * d
+        value *= step
+    return front * value
+
+
 def normal_quantile(p: float) -> float:
     """Inverse standard normal CDF: rational start, refined by Newton steps on erfc."""
     if p <= 0.0:

@@ -280,6 +280,37 @@ def predict(wide: DataFrame, fits: DataFrame, group: list[str], k: int, models:
     return joined.withColumn("fitted", fitted).withColumn("residual", F.col("y") - F.col("fitted")).drop("coef")
 
 
+def prediction_spread(wide: DataFrame, fits: DataFrame, group: str, keep: list[str], terms: list[str]) -> DataFrame:
+    """``keep`` columns of each line with ``fitted`` and ``spread``, the variance of a new response around it.
+
+    ``wide`` has x0, x1 and so on for the ``terms``, and ``fits`` one model per value of ``group``. A line's spread is the residual variance
+    plus the quadratic form of its terms with the covariance of the coefficients.
+    """
+    ship_package(wide.sparkSession)
+    k, models = len(terms), {}
+    place = {t: i for i, t in enumerate([INTERCEPT, *terms])}
+    # One row per fit.
+    for r in fits.select(group, "df_residual", "rss", "coef", "terms", "cov").collect():
+        cov = np.zeros((k + 1, k + 1))
+        for a, row in zip(r.terms, r["cov"]):
+            for b, c in zip(r.terms, row or []):
+                cov[place[a], place[b]] = c or 0.0
+        models[r[group]] = np.array(r.coef), cov, r.rss / r.df_residual if r.df_residual > 0 else float("nan")
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = np.column_stack([np.ones(len(batch)), batch[[f"x{i}" for i in range(k)]].to_numpy(float)])
+            out = batch[keep].assign(fitted=np.nan, spread=np.nan)
+            for value, (coef, cov, sigma2) in models.items():
+                own = (batch[group] == value).to_numpy()
+                out.loc[own, "fitted"] = x[own] @ coef
+                out.loc[own, "spread"] = sigma2 + np.einsum("ij,ij->i", x[own] @ cov, x[own])
+            yield out
+
+    schema = StructType([*wide.select(*keep).schema, StructField("fitted", DoubleType()), StructField("spread", DoubleType())])
+    return wide.mapInPandas(score, schema)
+
+
 def fit_summary(fits: DataFrame, predictions: DataFrame, group: list[str]) -> DataFrame:
     q = wide_quantiles(predictions, group + ["model"], "residual",
                        {"resid_min": 0.0, "resid_q1": 0.25, "resid_median": 0.5, "resid_q3": 0.75,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lacuna.operators import mcar
 from lacuna.operators import missing as ops
 from lacuna.plans.common import key_and, survey
 from lacuna.roles import WAVE, load_roles
@@ -41,3 +42,10 @@ def missing_map(spark: SparkSession, folder: str) -> DataFrame:
     roles = load_roles(spark, folder)
     _, cur = survey(spark, folder, key_and(roles.analysed))
     return ops.missing_map(cur, ["facility_id", WAVE], [WAVE, "facility_id"], roles.analysed)
+
+
+def mcar_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the analysed measures' gaps are completely random, so that complete lines alone could be analysed."""
+    measures = load_roles(spark, folder).measures
+    _, cur = survey(spark, folder, key_and(measures))
+    return mcar.mcar_test(cur, measures)
