@@ -82,7 +82,7 @@ def design_long(wide: DataFrame, keys: list[str], terms: list[tuple[str, str, st
     return wide.selectExpr(*[ident(k) for k in keys], "y", f"inline(array({', '.join(cells)}))")
 
 
-def _together(parts: Iterable[tuple]) -> tuple:
+def together(parts: Iterable[tuple]) -> tuple:
     """Count, means and centred products of several sets of lines taken as one."""
     n, mean, cross = 0, 0.0, 0.0
     for count, m, c in parts:
@@ -116,13 +116,13 @@ def moments(wide: DataFrame, group: list[str], k: int) -> DataFrame:
                 x = part[cols].to_numpy(float)
                 mean = x.mean(0)
                 own = (len(x), mean, (x - mean).T @ (x - mean))
-                held[key] = _together([held[key], own]) if key in held else own
+                held[key] = together([held[key], own]) if key in held else own
         yield pd.DataFrame([row(key, slot, *m) for key, m in held.items()], columns=schema.names)
 
     def merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         size = len(cols)
         parts = ((n, np.asarray(m), np.asarray(c).reshape(size, size)) for n, m, c in zip(rows["n"], rows["means"], rows["cross"]))
-        return pd.DataFrame([row(key[:len(keys)], 0, *_together(parts))], columns=schema.names)
+        return pd.DataFrame([row(key[:len(keys)], 0, *together(parts))], columns=schema.names)
 
     merged = (lines.mapInPandas(read, schema).groupBy(*keys, "slot").applyInPandas(merge, schema)
               .groupBy(*keys).applyInPandas(merge, schema))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,24 +151,15 @@ def area_map_tables(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def stream_area_rollup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Per-area rollup kept current by the streamed current-lines table.
+    """Per-area rollup over the current lines that a stream maintains.
 
-    Every micro-batch upserts the latest line per facility and wave, then
-    rewrites the rollup from that state, so a superseded line's values (and
-    its old area) drop out. The newest rollup version is returned.
+    A call takes in all lines that arrived since the last one with the same ``out``, then rebuilds the rollup once
+    from the latest line per facility and wave. So a superseded line's values (and its old area) drop out.
     """
     from lacuna.streaming.latest import run_latest_submissions
 
     base = out or fresh_dir(spark, "area_rollup_stream")
-    rollups = f"{base}/rollup"
-
-    def write_rollup(current: DataFrame, batch_id: int) -> None:
-        rollup_of(current).write.mode("overwrite").parquet(f"{rollups}/version={batch_id}")
-
-    run_latest_submissions(spark, folder, f"{base}/table", f"{base}/checkpoint", on_update=write_rollup)
-    from lacuna.streaming.latest import _versions
-
-    done = _versions(spark, rollups)
-    if not done:
-        return area_rollup(spark, folder).limit(0)
-    return spark.read.parquet(f"{rollups}/version={done[-1]}")
+    current = run_latest_submissions(spark, folder, f"{base}/table", f"{base}/checkpoint")
+    path = f"{base}/rollup-{uuid.uuid4().hex[:12]}"
+    rollup_of(current).write.parquet(path)
+    return spark.read.parquet(path)

@@ -1,16 +1,19 @@
 """Current-lines table kept up to date from a stream of survey sheet lines.
 
-Both sheets are read as file streams, typed exactly as the batch merge does,
-and each micro-batch is upserted into the current-lines table: the previous
-version and the batch are reduced to the latest line per (facility_id, wave)
-and written as the next version. Taking the latest line is idempotent and
-order-free, so late lines never win over later submissions, and replaying a
-batch after a restart rewrites the same version with the same rows.
+Both sheets are read as file streams, typed exactly as the batch merge does.
+Each micro-batch adds a run: its own latest line per (facility_id, wave). Readers
+take the latest line over all runs, and every eighth batch merges the last
+eight runs into one, every 64th the last eight of those, and so on. A batch thus
+costs what it brings, and a line is rewritten a few times only, however large the table.
+Taking the latest line is idempotent and order-free, so late lines never win over
+later submissions, and replayed batches change nothing.
 Progress is kept in the stream checkpoint.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,8 @@ from lacuna.roles import SHEET_WAVES, WAVE, Roles, load_roles
 from lacuna.sources.sheets import cast_by_role, check_sheet, recode
 
 KEY = ["facility_id", WAVE]
-VERSION = "version"
+#: Runs merged into one.
+FAN = 8
 
 
 def sheet_stream(spark: SparkSession, folder: str, sheet: str, roles: Roles,
@@ -39,58 +43,57 @@ def latest_per_key(lines: DataFrame, columns: list[str]) -> DataFrame:
     return best.select(*[F.col(c) if c in KEY else F.col(f"_l.{c}").alias(c) for c in columns])
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith(f"{VERSION}=") and fs.exists(done):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def _runs(spark: SparkSession, table: str, first: int = 0, last: float = float("inf")) -> list[str]:
+    """The fewest finished runs that hold every batch from ``first`` to ``last``."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/batches-*/_SUCCESS")
+    done = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    spans: dict[int, tuple[int, str]] = {}
+    for path in sorted(f.getPath().getParent().toString() for f in done):
+        low, high = map(int, path.rsplit("/", 1)[1].split("-")[1:3])
+        if first <= low and high <= last and high >= spans.get(low, (low, ""))[0]:
+            spans[low] = high, path
+    chosen, covered = [], first - 1
+    for low in sorted(spans):
+        if low > covered:
+            covered, path = spans[low]
+            chosen.append(path)
+    return chosen
 
 
 def read_current(spark: SparkSession, table: str, schema) -> DataFrame | None:
-    """The newest complete version of the current-lines table, or None before the first batch."""
-    done = _versions(spark, table)
-    if not done:
-        return None
-    return spark.read.schema(schema).parquet(f"{table}/{VERSION}={done[-1]}")
+    """The latest line per key over all finished batches, or None before the first."""
+    runs = _runs(spark, table)
+    return latest_per_key(spark.read.schema(schema).parquet(*runs), schema.names) if runs else None
 
 
-def upsert_latest(spark: SparkSession, table: str, columns: list[str], on_update=None):
-    """A ``foreachBatch`` function that merges a batch into the versioned current-lines table.
+def upsert_latest(spark: SparkSession, table: str, columns: list[str]):
+    """A ``foreachBatch`` function that adds a batch to the current-lines table and merges runs when they are due.
 
-    ``on_update(current, batch_id)``, when given, runs after each new version
-    is written, with that version as a DataFrame (for derived tables).
+    A run is written to a folder of its own and never changed. Merged runs stay until the table's owner deletes them.
     """
 
+    def write(lines: DataFrame, first: int, last: int) -> None:
+        latest_per_key(lines, columns).write.parquet(f"{table}/batches-{first}-{last}-{uuid.uuid4().hex[:12]}")
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*columns)
-        prior = [v for v in _versions(spark, table) if v < batch_id]
-        if prior:
-            previous = spark.read.schema(batch.schema).parquet(f"{table}/{VERSION}={prior[-1]}")
-            batch = previous.unionByName(batch)
-        target = f"{table}/{VERSION}={batch_id}"
-        latest_per_key(batch, columns).repartition(*KEY).write.mode("overwrite").parquet(target)
-        if on_update is not None:
-            on_update(spark.read.schema(batch.schema).parquet(target), batch_id)
+        write(batch, batch_id, batch_id)
+        span = FAN
+        while (batch_id + 1) % span == 0:
+            first = batch_id + 1 - span
+            write(spark.read.schema(batch.select(*columns).schema).parquet(*_runs(spark, table, first, batch_id)), first, batch_id)
+            span *= FAN
 
     return merge
 
 
 def run_latest_submissions(spark: SparkSession, folder: str, table: str, checkpoint: str,
-                           files_per_batch: int = 1, on_update=None) -> DataFrame:
+                           files_per_batch: int = 1) -> DataFrame:
     """Stream both sheets into the current-lines table until all present files are processed."""
     roles = load_roles(spark, folder)
     parts = [sheet_stream(spark, folder, s, roles, files_per_batch) for s in SHEET_WAVES]
     lines = recode(parts[0].unionByName(parts[1], allowMissingColumns=True), roles.yes_no)
     columns = [c for c in roles.merged_columns() if c in lines.columns]
-    query = (lines.writeStream.foreachBatch(upsert_latest(spark, table, columns, on_update))
+    query = (lines.writeStream.foreachBatch(upsert_latest(spark, table, columns))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     current = read_current(spark, table, lines.select(*columns).schema)
