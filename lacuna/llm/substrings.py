@@ -3,8 +3,8 @@
 Each round gives every run of one symbol, then every pair of neighbours from two
 halves of the alphabet, a name derived from what it holds. Names are thus global,
 and equal passages get equal symbols but for a few at their edges. Every window
-of words is filed under a high-level symbol inside it, so that its copies in all
-documents meet in one task, where hashes of the whole window decide.
+of words is filed under a high-level symbol inside it. Only windows whose symbol
+also lies in another document can repeat; hashes of the whole windows then verify them.
 """
 
 from __future__ import annotations
@@ -28,7 +28,9 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Positions lie below this bit, a text's tag above.
 TAG_SHIFT = 40
-FOUND = "place int, kind int, docs binary, starts binary, counts binary, hashes binary"
+FOUND = "place int, kind int, docs binary, starts binary, counts binary, symbols binary, hashes binary"
+#: Bytes of text per place where windows meet, so that a task stays as small however large the corpus.
+PLACE_BYTES = 64 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -100,8 +102,8 @@ def window_symbols(names: np.ndarray, text: np.ndarray, starts: np.ndarray, wind
 
 
 def _rows(place: np.ndarray, count: int, kind: int, docs: np.ndarray, starts: np.ndarray, counts: np.ndarray,
-          hashes: np.ndarray | None = None) -> pa.RecordBatch:
-    """One row per place with the runs of windows that go there, and a hash per window if given."""
+          symbols: np.ndarray | None = None, hashes: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row per place with the runs of windows that go there, and if given a symbol per run and a hash per window."""
     order = np.argsort(place, kind="stable")
     edges = np.searchsorted(place[order], np.arange(count + 1))
     full = np.flatnonzero(np.diff(edges))
@@ -114,6 +116,7 @@ def _rows(place: np.ndarray, count: int, kind: int, docs: np.ndarray, starts: np
     return pa.RecordBatch.from_arrays(
         [pa.array(full, pa.int32()), pa.array(np.full(len(full), kind), pa.int32()), cut(docs, np.int64),
          cut(starts, np.int64), cut(counts, np.int32),
+         pa.array([b""] * len(full), pa.binary()) if symbols is None else cut(symbols, np.uint32),
          pa.array([b"" if hashes is None else hashes[ends[p]:ends[p + 1]].tobytes() for p in full], pa.binary())],
         [c.split()[0] for c in FOUND.split(", ")])
 
@@ -130,8 +133,20 @@ def _runs(chosen: np.ndarray, docs: np.ndarray, starts: np.ndarray, key: np.ndar
     return at[first], np.diff(np.append(first, len(at)))
 
 
+def _shared(symbols: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether another doc holds the same symbol."""
+    order = np.argsort(symbols)
+    heads = np.flatnonzero(np.concatenate([[True], symbols[order][1:] != symbols[order][:-1]]))
+    several = np.minimum.reduceat(docs[order], heads) < np.maximum.reduceat(docs[order], heads)
+    out = np.empty(len(symbols), bool)
+    out[order] = np.repeat(several, np.diff(np.append(heads, len(order))))
+    return out
+
+
 def _repeats(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Whether a smaller doc holds the same hash."""
+    if not len(hashes):
+        return np.zeros(0, bool)
     order = np.argsort(hashes)
     heads = np.flatnonzero(np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]]))
     least = np.repeat(np.minimum.reduceat(docs[order], heads), np.diff(np.append(heads, len(order))))
@@ -163,8 +178,9 @@ def remove_repeats(docs: DataFrame, window: int = 13, rounds: int = 3) -> DataFr
     """
     spark = docs.sparkSession
     ship_package(spark)
-    places = _prime(int(spark.conf.get("spark.sql.shuffle.partitions")))
     base = docs.drop("n_words", "n_removed", "kept_text")
+    size = base.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    places = _prime(max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // PLACE_BYTES))
     tagged = not base.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty()
     tag = lambda text: (zlib.crc32(text.encode("utf-8", "surrogatepass")) & 0x7FFFFF) << TAG_SHIFT if tagged and text else 0
 
@@ -187,7 +203,9 @@ def remove_repeats(docs: DataFrame, window: int = 13, rounds: int = 3) -> DataFr
                 doc = ids[part][owner]
                 first_word = np.cumsum(count) - count
                 place = starts - first_word[owner] + np.array([tag(t) for t in texts[part]], np.int64)[owner]
-                known = _repeats(hashes, doc)
+                at, length = _runs(np.ones(len(doc), bool), doc, place, symbols)
+                known = np.repeat(_shared(symbols[at], doc[at]), length)
+                known[known] = _repeats(hashes[known], doc[known])
                 turn += 1
                 at, length = _runs(known, doc, place)
                 if len(at):
@@ -195,19 +213,23 @@ def remove_repeats(docs: DataFrame, window: int = 13, rounds: int = 3) -> DataFr
                 at, length = _runs(~known, doc, place, symbols)
                 if len(at):
                     yield _rows((symbols[at] % U(places)).astype(np.int64), places, 0, doc[at], place[at], length,
-                                hashes[~known])
+                                symbols[at] >> U(32), hashes[~known])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {0: ([], [], [], []), 1: ([], [], [], [])}
+        held = {0: ([], [], [], [], []), 1: ([], [], [], [], [])}
         for batch in batches:
             for i, kind in enumerate(batch.column("kind").to_pylist()):
-                for out, name, t in zip(held[kind], ("docs", "starts", "counts", "hashes"), (np.int64, np.int64, np.int32, U)):
+                for out, name, t in zip(held[kind], ("docs", "starts", "counts", "symbols", "hashes"),
+                                        (np.int64, np.int64, np.int32, np.uint32, U)):
                     out.append(np.frombuffer(batch.column(name)[i].as_buffer(), t).copy())
         if held[1][0]:
-            doc, place, length, _ = map(np.concatenate, held[1])
+            doc, place, length = map(np.concatenate, held[1][:3])
             yield _rows(doc % places, places, 0, doc, place, length)
         if held[0][0]:
-            doc, place, length, hashes = map(np.concatenate, held[0])
+            doc, place, length, symbols, hashes = map(np.concatenate, held[0])
+            shared = _shared(symbols, doc)
+            hashes = hashes[np.repeat(shared, length)]
+            doc, place, length = doc[shared], place[shared], length[shared]
             step = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
             doc, place = np.repeat(doc, length), np.repeat(place, length) + step
             at, length = _runs(_repeats(hashes, doc), doc, place)
