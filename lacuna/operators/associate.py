@@ -6,10 +6,13 @@ number of variable pairs.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lacuna.functions.levels import chunks, pair_counts
 from lacuna.functions.sqltext import ident, named_struct, text
+from lacuna.session import ship_package
 
 
 def _pairs(names: list[str], diagonal: bool) -> list[tuple[int, int]]:
@@ -51,14 +54,21 @@ def strong_correlations(pearson: DataFrame, threshold: float = 0.7) -> DataFrame
 def contingency_tables(df: DataFrame, categoricals: list[str]) -> DataFrame:
     """``(var1, var2, level1, level2, n)`` for var1 before var2, over lines with both present.
 
-    Each task counts its own cells first, so only cells are shuffled, not lines.
+    Tasks count the cells of whole chunks of lines, so that neither lines nor their pairs are shuffled.
     """
-    cells = [named_struct({"var1": text(categoricals[i]), "var2": text(categoricals[j]),
-                           "level1": f"CAST({ident(categoricals[i])} AS STRING)",
-                           "level2": f"CAST({ident(categoricals[j])} AS STRING)"})
-             for i, j in _pairs(categoricals, diagonal=False)]
-    return (df.selectExpr(f"inline(array({', '.join(cells)}))").where("level1 IS NOT NULL AND level2 IS NOT NULL")
-            .groupBy("var1", "var2", "level1", "level2").agg(F.count(F.lit(1)).alias("n")))
+    ship_package(df.sparkSession)
+    pairs = _pairs(categoricals, diagonal=False)
+
+    def count(batches):
+        for table in chunks(batches):
+            for i, j, first, second, n in pair_counts(table, pairs):
+                yield pa.RecordBatch.from_arrays([pa.array([categoricals[i]] * len(n)), pa.array([categoricals[j]] * len(n)),
+                                                  first, second, pa.array(n, pa.int64())], ["var1", "var2", "level1", "level2", "n"])
+
+    levels = df.select(*[F.col(ident(c)).cast("string").alias(f"c{i}") for i, c in enumerate(categoricals)])
+    cells = levels.mapInArrow(count, "var1 string, var2 string, level1 string, level2 string, n long")
+    return (cells.where("level1 IS NOT NULL AND level2 IS NOT NULL")
+            .groupBy("var1", "var2", "level1", "level2").agg(F.sum("n").alias("n")))
 
 
 def pair_eligibility(df: DataFrame, tables: DataFrame, categoricals: list[str],
