@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from lacuna.operators import associate
+from lacuna.operators import associate, profile
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +35,16 @@ def test_contingency_cells_are_counted_without_repeating_lines(spark, answers):
     want = {(a, b, *levels): n for a, b in (("kind", "care"), ("kind", "wave"), ("care", "wave"))
             for levels, n in answers.groupby([a, b]).size().items()}
     assert got == want
+
+
+@pytest.mark.parametrize("tasks", [1, 20])
+def test_grouped_summary_is_exact_however_lines_are_dealt(spark, answers, tasks):
+    summary = profile.grouped_summary(frame(spark, answers, tasks), "wave", ["kind", "care"], ["size", "visits"])
+    assert "unpivot" not in plan(summary).lower() and "Expand" not in plan(summary)
+    got = {(r.wave, r.variable, r.level, r.measure): tuple(r)[4:] for r in summary.collect()}
+    assert len(got) == 2 * 2 * 3 * 2
+    for (wave, variable, level, measure), row in got.items():
+        of = answers[(answers.wave == wave) & (answers[variable].isna() if level is None else answers[variable] == level)]
+        v = of[measure].dropna().astype(float)
+        want = (v.mean(), v.std(), v.median(), v.min(), v.max()) if len(v) else (None,) * 5
+        assert row[5] == len(of) and row[:5] == (pytest.approx(want, rel=1e-9) if len(v) else want)
