@@ -62,7 +62,8 @@ FROM gapcount g LEFT JOIN lists l USING (variable)"""
 
 INITIAL_FILL_SQL = f"""{CURRENT_LINES}, {_TARGETS[1:]},
 observed AS (
-  SELECT variable, value, row_number() OVER (PARTITION BY variable ORDER BY facility_id, wave) - 1 AS k,
+  SELECT variable, value, row_number() OVER (PARTITION BY variable ORDER BY CASE WHEN variable NOT IN (SELECT variable FROM variable_roles WHERE role = 'measure') THEN value END,
+                                         facility_id, wave) - 1 AS k,
          count(*) OVER (PARTITION BY variable) AS n_obs
   FROM cells WHERE value IS NOT NULL AND variable IN (SELECT variable FROM targets)),
 sizes AS (SELECT DISTINCT variable, n_obs FROM observed),

@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lacuna.operators import impute as ops
 from lacuna.plans import impute
@@ -227,3 +228,13 @@ def test_imputation_density_shares_grid_and_integrates_to_one(spark, small):
         if imp == 0:
             assert np.trapezoid(g.density, g.x) == pytest.approx(1.0, abs=0.02)
     assert (d.imp == 0).any()
+
+
+def test_first_draws_of_text_need_no_numbered_answers(spark, monkeypatch):
+    monkeypatch.setattr(ops, "number_pools", None)
+    # Made-up answers: a quarter "1", three quarters "2", and as many gaps.
+    lines = spark.range(8000).select("id", F.when(F.col("id") % 2 == 0, F.when(F.col("id") % 8 == 0, "1").otherwise("2")).alias("grade"))
+    drawn = ops.initial_fill(lines, ["id"], ["grade"], set(), 2, 1)
+    shares = {(r.imp, r.value): r["count"] / 4000 for r in drawn.groupBy("imp", "value").count().collect()}
+    assert set(shares) == {(i, v) for i in (1, 2) for v in "12"}
+    assert all(abs(share - (0.25 if v == "1" else 0.75)) < 0.03 for (_, v), share in shares.items())
