@@ -7,7 +7,7 @@ import pytest
 from lacuna.plans import impute
 
 
-@pytest.mark.parametrize("job", [impute.lasso_impute])
+@pytest.mark.parametrize("job", [impute.lasso_impute, impute.reattach_columns])
 def test_results_come_from_the_written_lines(spark, data_dir, job):
     files = job(spark, f"{data_dir}/sf0.001").inputFiles()
     assert any("current-lines" in f for f in files) and not any("survey_fy" in f for f in files)
