@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from lacuna.functions import ordering
 from lacuna.plans import impute
 
 
@@ -11,3 +12,10 @@ from lacuna.plans import impute
 def test_results_come_from_the_written_lines(spark, data_dir, job):
     files = job(spark, f"{data_dir}/sf0.001").inputFiles()
     assert any("current-lines" in f for f in files) and not any("survey_fy" in f for f in files)
+
+
+def test_donors_are_sorted_once_for_all_imputations(spark, data_dir, monkeypatch):
+    calls, number = [], ordering.row_index
+    monkeypatch.setattr(ordering, "row_index", lambda *a, **k: calls.append(a) or number(*a, **k))
+    got = impute.pmm_impute(spark, f"{data_dir}/sf0.001", m=4).toPandas()
+    assert len(calls) == 3 and set(got.imp) == {1, 2, 3, 4} and got.groupby("imp").size().nunique() == 1
