@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lacuna.functions.levels import chunks, pair_counts
+from lacuna.functions.moments import pair_moments
 from lacuna.functions.sqltext import ident, named_struct, text
 from lacuna.session import ship_package
 
@@ -29,20 +30,32 @@ def pearson_matrix(df: DataFrame, measures: list[str]) -> DataFrame:
     """``(var1, var2, n_pairs, r)`` for all ordered pairs, each over its complete rows.
 
     A constant column or fewer than two complete rows give a null r, never an error.
+    Tasks sum up whole chunks of lines, and Spark adds those sums by pair.
     """
-    aggs = []
-    cells = []
-    for i, j in _pairs(measures, diagonal=True):
-        x, y = ident(measures[i]), ident(measures[j])
-        aggs += [f"regr_count({y}, {x}) AS n_{i}_{j}", f"regr_sxx({y}, {x}) AS sxx_{i}_{j}",
-                 f"regr_syy({y}, {x}) AS syy_{i}_{j}", f"regr_sxy({y}, {x}) AS sxy_{i}_{j}"]
-        r = "1.0D" if i == j else f"try_divide(sxy_{i}_{j}, sqrt(sxx_{i}_{j} * syy_{i}_{j}))"
-        r = f"CASE WHEN n_{i}_{j} >= 2 AND sxx_{i}_{j} > 0 AND syy_{i}_{j} > 0 THEN {r} END"
-        for a, b in {(i, j), (j, i)}:
-            cells.append(named_struct({"var1": text(measures[a]), "var2": text(measures[b]),
-                                       "n_pairs": f"CAST(n_{i}_{j} AS BIGINT)", "r": r}))
-    row = df.selectExpr(*aggs)
-    return row.selectExpr(f"inline(array({', '.join(cells)}))")
+    spark = df.sparkSession
+    ship_package(spark)
+    pairs = _pairs(measures, diagonal=True)
+
+    def add_up(batches):
+        for table in chunks(batches):
+            yield pa.RecordBatch.from_pylist([{"i": i, "j": j} | pair_moments(table[i], table[j]) for i, j in pairs])
+
+    parts = (df.select(*[F.col(ident(m)).cast("double").alias(f"x{i}") for i, m in enumerate(measures)])
+             .mapInArrow(add_up, "i long, j long, n long, x double, y double, sxx double, syy double, sxy double").where("n > 0"))
+    # Means count from the least of them, so that a constant measure has no spread at all, not even by rounding.
+    pair = Window.partitionBy("i", "j")
+    parts = parts.withColumn("x", F.col("x") - F.min("x").over(pair)).withColumn("y", F.col("y") - F.min("y").over(pair))
+
+    def whole(within: str, a: str, b: str):
+        return F.sum(F.col(within) + F.col("n") * F.col(a) * F.col(b)) - F.sum(F.col("n") * F.col(a)) * F.sum(F.col("n") * F.col(b)) / F.sum("n")
+
+    sums = parts.groupBy("i", "j").agg(F.sum("n").alias("n"), whole("sxx", "x", "x").alias("sxx"), whole("syy", "y", "y").alias("syy"),
+                                       whole("sxy", "x", "y").alias("sxy"))
+    r = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+               F.when(F.col("i") == F.col("j"), 1.0).otherwise(F.try_divide("sxy", F.sqrt(F.col("sxx") * F.col("syy")))))
+    # One row per ordered pair of measures, also where no line has both.
+    every = spark.createDataFrame([(i, j, measures[a], measures[b]) for i, j in pairs for a, b in {(i, j), (j, i)}], "i long, j long, var1 string, var2 string")
+    return every.join(F.broadcast(sums), ["i", "j"], "left").select("var1", "var2", F.coalesce("n", F.lit(0)).cast("long").alias("n_pairs"), r.alias("r"))
 
 
 def strong_correlations(pearson: DataFrame, threshold: float = 0.7) -> DataFrame:
